@@ -66,7 +66,8 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[Co
                        rank_col: str = "_rank") -> DataFrame:
     """Rank 1..n inside each group, for few and large groups (e.g. two classes)."""
     ided = dense_row_ids(df, [F.col(c) for c in group_cols] + order_cols, "_gid")
-    starts = ided.groupBy(*group_cols).agg(F.min("_gid").alias("_start"))
-    return (ided.join(starts, [ided[c].eqNullSafe(starts[c]) for c in group_cols])
-            .select(*[ided[c] for c in ided.columns], (F.col("_gid") - F.col("_start") + 1).alias(rank_col))
+    starts = ided.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group_cols]).agg(F.min("_gid").alias("_start"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols]
+    return (ided.join(F.broadcast(starts), cond)
+            .select(*ided.columns, (F.col("_gid") - F.col("_start") + 1).alias(rank_col))
             .drop("_gid"))

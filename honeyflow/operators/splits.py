@@ -60,9 +60,9 @@ def stratified_split(df: DataFrame, test_frac: float = 0.2, seed: int = 42,
     """
     keyed = occurrence_key(df, df.columns, seed)
     ranked = rank_within_groups(keyed, [target_col], [F.col("_key")], "_rank")
-    sizes = df.groupBy(target_col).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = df.groupBy(F.col(target_col).alias("_class")).agg(F.count(F.lit(1)).alias("_n"))
     quota = F.round(F.col("_n").cast("decimal(38,6)") * F.lit(test_frac).cast("decimal(38,6)"), 0)
-    joined = ranked.join(F.broadcast(sizes), ranked[target_col].eqNullSafe(sizes[target_col])).drop(sizes[target_col])
+    joined = ranked.join(F.broadcast(sizes), F.col(target_col).eqNullSafe(F.col("_class"))).drop("_class")
     split = F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train"))
     return joined.withColumn("split", split).drop("_rank", "_n", "_key")
 
