@@ -117,11 +117,14 @@ def window_date(flow_file, start):
     return F.coalesce(F.to_date(windows.name_time(flow_file)), F.to_date(start)).cast("string")
 
 
-def store_labeling(spark: SparkSession, labeled: DataFrame, out: str) -> DataFrame:
+def store_labeling(spark: SparkSession, labeled: DataFrame, out: str, targets: DataFrame | None = None) -> DataFrame:
     """Write labeled flows, the per-window summary and status events; return the stored rows.
 
     The summary is computed from the stored rows, so the stored dataset and
-    its summary always agree and the labeling is not computed twice.
+    its summary always agree and the labeling is not computed twice. With
+    ``targets`` (a column ``flow_file`` of window names, one row per window)
+    only those windows are summarized, marked and returned; the stores keep
+    every other window as it was.
     """
     stored = labeled.select(
         "*", labeling.tier_file(F.col("label")).alias("tier_file"),
@@ -129,14 +132,26 @@ def store_labeling(spark: SparkSession, labeled: DataFrame, out: str) -> DataFra
     )
     write_labeled(stored, f"{out}/labeled")
     rows = read_labeled(spark, f"{out}/labeled")
+    if targets is not None:
+        rows = rows.join(F.broadcast(targets.select("flow_file")), "flow_file", "left_semi")
     summary = reports.labeling_summary(rows)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    events = windows.status_events(spark.read.schema(SUMMARY).parquet(f"{out}/summary")
-                                   .select(F.col("flow_file").alias("file_name")))
+    write_summary(summary, f"{out}/summary")
+    done = targets if targets is not None else read_summary(spark, f"{out}/summary")
+    events = windows.status_events(done.select(F.col("flow_file").alias("file_name")))
     events.write.mode("append").parquet(f"{out}/status")
     return rows
 
 
+def write_summary(summary: DataFrame, root: str) -> None:
+    """Store one summary file per window under ``flow_file=<window>/``, replacing only those windows."""
+    (summary.repartition("flow_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("flow_file").parquet(root))
+
+
+def read_summary(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(SUMMARY).parquet(root).select(*SUMMARY.fieldNames())
+
+
 def window_labeling(spark: SparkSession, root: str, out: str | None = None,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Flagship job: label every flow of every finished window and store the dataset.
@@ -205,7 +220,7 @@ def relabel_windows(spark: SparkSession, ev: Evidence, out: str, reprocess: bool
     flows = ev.flows.join(targets, "flow_file", "left_semi")
     t = ev.tables
     labeled = labeling.label_flows(flows, ev.matched, t.threat_intel, t.safe_destinations, t.port_taxonomy, ev.rules)
-    return store_labeling(spark, labeled, out)
+    return store_labeling(spark, labeled, out, targets)
 
 
 def window_relabel(spark: SparkSession, root: str, reprocess: bool = False, out: str | None = None) -> DataFrame:
