@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeyflow.functions.ranking import dense_row_ids
-from honeyflow.operators import prepare, privacy, splits
+from honeyflow.operators import oversample, prepare, privacy, splits
+from honeyflow.operators.models import NUMERIC_FEATURES
 from honeyflow.schemas import CORPUS
 from honeyflow.session import run_dir, use_utc
 from honeyflow.sources.corpus import csv_to_parquet, read_labeled_csv, read_labeled_parquet
@@ -115,3 +116,15 @@ def split_report(spark: SparkSession, root: str) -> DataFrame:
     """Date range, windows and label counts of each split of the temporal split."""
     rows = prepare.binary_target(_corpus(spark, root))
     return splits.split_report(rows, splits.temporal_split(rows))
+
+
+def minority_oversample(spark: SparkSession, root: str, ratio: float = 1.0, seed: int = 42) -> DataFrame:
+    """Training rows of the temporal split plus SMOTE rows of the minority target.
+
+    Only the training windows are oversampled; the held-out windows are left
+    untouched, so test quality is measured on real flows.
+    """
+    rows = prepare.binary_target(_corpus(spark, root))
+    train = splits.with_split(rows, splits.temporal_split(rows)).where(F.col("split") == "train").drop("split")
+    cols = ["flow_file", "flow_start", "src_ip", "dst_ip", "dst_port", "protocol", *NUMERIC_FEATURES, "target"]
+    return oversample.smote(train.select(*cols), NUMERIC_FEATURES, "target", ratio, seed)
