@@ -9,6 +9,20 @@ from honeyflow.operators.labeling import (
     ASSOCIATED, BENIGN_ASSUMED, BENIGN_VERIFIED, LABELS, UNVERIFIED, VERIFIED,
 )
 
+# What ``class_balance`` returns with unverified flows counted as benign, in SQL over the corpus.
+CLASS_BALANCE_SQL = """
+WITH t AS (
+  SELECT CASE WHEN label IN ('Attack_Verified', 'Attack_Associated') THEN 1
+              WHEN label IN ('Benign_Verified', 'Benign_Assumed', 'Unverified') THEN 0 END AS target
+  FROM labeled_flows
+), counts AS (
+  SELECT target, COUNT(*) AS n FROM t GROUP BY target
+), k(target) AS (VALUES (1), (0), (NULL))
+SELECT k.target, COALESCE(counts.n, 0) AS rows,
+       COALESCE(counts.n, 0) / (SELECT COUNT(*) FROM labeled_flows)::DOUBLE AS share
+FROM k LEFT JOIN counts ON k.target IS NOT DISTINCT FROM counts.target
+"""
+
 # Ordinal codes of the port classes.
 PORT_CLASS_ORDER = {"well-known": 0, "registered": 1, "dynamic": 2}
 

@@ -9,6 +9,18 @@ from honeyflow.operators.enrich import intel_by_ip
 from honeyflow.operators.labeling import ASSOCIATED, ATTACK_LABELS, BENIGN_LABELS, UNVERIFIED, VERIFIED
 
 
+# What ``country_breakdown`` returns, stated in SQL over the labeled corpus table.
+COUNTRY_BREAKDOWN_SQL = """
+SELECT NULLIF(UPPER(TRIM(country)), '') AS country,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE label = 'Attack_Verified') AS verified,
+       COUNT(*) FILTER (WHERE label IN ('Attack_Verified', 'Attack_Associated')) AS attack,
+       COUNT(*) FILTER (WHERE label IN ('Benign_Verified', 'Benign_Assumed')) AS benign
+FROM labeled_flows
+GROUP BY 1
+"""
+
+
 def pct(part: Column, whole: Column, digits: int = 3) -> Column:
     """``100 * part / whole`` rounded half up, computed in decimal so the rounding is exact."""
     ratio = F.try_divide(part.cast("decimal(38,6)") * F.lit(100), whole.cast("decimal(38,6)"))
