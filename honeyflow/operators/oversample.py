@@ -41,7 +41,11 @@ def _partner_rows(features: list[str], seed: int):
             if base.size == 0:
                 continue
             u = rng.random(base.size)[:, None]
-            synth = x[base] + u * (x[nxt[base]] - x[base])
+            a, b = x[base], x[nxt[base]]
+            with np.errstate(invalid="ignore"):
+                step = a + u * (b - a)
+            # A missing or infinite value on either end has no segment: keep the row's own value.
+            synth = np.where(np.isfinite(a) & np.isfinite(b), step, a)
             out = pdf.iloc[base].drop(columns=["_copies"]).reset_index(drop=True)
             out[features] = pd.DataFrame(synth, columns=features)
             yield out
