@@ -24,8 +24,9 @@ def similar_pairs(sets: DataFrame, min_jaccard: float) -> DataFrame:
     order, two sets with similarity >= t share a port among the first
     ``|A| - ceil(t |A|) + 1`` ports of each. Only prefix ports are joined, and
     only pairs whose sizes allow the threshold; every candidate is then
-    verified exactly. Frequent ports rarely sit in a prefix, so the join does
-    not emit all pairs of a popular port.
+    verified exactly. Frequent ports rarely sit in a prefix, and a shared port
+    near the end of both sets cannot start a match (positional filter), so the
+    join does not keep all pairs of a popular port.
     """
     ranks = bounded_broadcast(_token_ranks(sets), 70_000)
     size = F.size("ports")
@@ -34,12 +35,19 @@ def similar_pairs(sets: DataFrame, min_jaccard: float) -> DataFrame:
     ranked = tokens.join(ranks, "port")
     in_prefix = Window.partitionBy("id").orderBy("_r")
     prefix = ranked.withColumn("_pos", F.row_number().over(in_prefix)).where(F.col("_pos") <= F.col("p"))
-    a = prefix.select(F.col("id").alias("a"), F.col("n").alias("na"), "port")
-    b = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), "port")
+    a = prefix.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("_pos").alias("pa"), "port")
+    b = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("_pos").alias("pb"), "port")
+    # Positional filter: if this port is the pair's first shared one, at most
+    # 1 + min(ports left after it in each set) can be shared, and a Jaccard of t
+    # needs t / (1 + t) * (|A| + |B|) shared ports. The first shared port always
+    # passes for a true match, so no similar pair is lost.
+    needed = F.lit(min_jaccard / (1 + min_jaccard)) * (F.col("na") + F.col("nb")).cast("double")
+    room = F.lit(1) + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
     cand = a.join(b, "port").where(
         (F.col("a") < F.col("b"))
         & (F.col("nb") >= F.col("na") * F.lit(min_jaccard))
         & (F.col("na") >= F.col("nb") * F.lit(min_jaccard))
+        & (room.cast("double") >= needed - F.lit(1e-9))
     ).select("a", "b").distinct()
     left = sets.select(F.col("id").alias("a"), F.col("ports").alias("pa"))
     right = sets.select(F.col("id").alias("b"), F.col("ports").alias("pb"))
