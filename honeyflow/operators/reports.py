@@ -177,6 +177,33 @@ def hit_coverage(matched_hits: DataFrame, unmatched_hits: DataFrame, flows: Data
     return covered.unionByName(missed)
 
 
+def slack_hits(matched_hits: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per window: matched hits and those that fall outside its flows' time span.
+
+    Such hits matched only thanks to the clock slack; their share and the
+    largest lead and lag show whether the slack is too tight or too loose.
+    The manifest has one row per window, so the join side stays small.
+    """
+    bounds = manifest.select(F.col("file_name").alias("flow_file"), "start_time", "end_time")
+    rows = matched_hits.select("flow_file", "hit_ts").join(bounds, "flow_file")
+    early = F.col("hit_ts") < F.col("start_time")
+    late = F.col("hit_ts") > F.col("end_time")
+    lead = (F.unix_micros("start_time") - F.unix_micros("hit_ts")) / F.lit(1e6)
+    lag = (F.unix_micros("hit_ts") - F.unix_micros("end_time")) / F.lit(1e6)
+    agg = rows.groupBy("flow_file").agg(
+        F.count(F.lit(1)).alias("matched_hits"),
+        F.count_if(early).alias("early_hits"),
+        F.count_if(late).alias("late_hits"),
+        F.max(F.when(early, lead)).alias("max_lead_s"),
+        F.max(F.when(late, lag)).alias("max_lag_s"),
+    )
+    return agg.select(
+        "flow_file", "matched_hits", "early_hits", "late_hits",
+        pct(F.col("early_hits") + F.col("late_hits"), F.col("matched_hits")).alias("slack_pct"),
+        "max_lead_s", "max_lag_s",
+    )
+
+
 def recurring_attackers(attackers: DataFrame, min_windows: int = 2) -> DataFrame:
     """Sources that are attackers in at least ``min_windows`` windows, with span and port union."""
     agg = attackers.groupBy("src_ip").agg(

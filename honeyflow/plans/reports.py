@@ -34,6 +34,12 @@ def hit_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.hit_coverage(ev.matched, unmatched, ev.flows, ev.manifest)
 
 
+def slack_hit_report(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per window: hits that match only because of the clock slack, to tune that setting."""
+    ev = Evidence(spark, root, rules)
+    return reports.slack_hits(ev.matched, ev.manifest)
+
+
 def recurring_attackers(spark: SparkSession, root: str, min_windows: int = 2) -> DataFrame:
     """Attackers seen in at least ``min_windows`` windows."""
     return reports.recurring_attackers(Evidence(spark, root).attackers, min_windows)

@@ -140,3 +140,27 @@ def test_sample_normal_is_exact_and_attacker_free(spark):
     assert sample.where(F.col("src_ip") == "203.0.113.7").count() == 0
     again = sample_normal(fdf.repartition(5), hdf, n=10, seed=1)
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_slack_hits_brute_force(spark):
+    from honeyflow.operators.reports import slack_hits
+
+    windows, wdf = _windows(spark)
+    manifest = wdf.select("file_name", "start_time", "end_time")
+    rng = random.Random(2)
+    hits = [("203.0.113.7", 22, T0 + timedelta(seconds=rng.uniform(-40, 1480)), "SSH-Brute") for _ in range(300)]
+    hdf = spark.createDataFrame(hits, "src_ip string, dst_port int, hit_ts timestamp, attack_type string")
+    matched = match_hits_to_windows(hdf, manifest)
+    got = {r.flow_file: r for r in slack_hits(matched, manifest).collect()}
+    bounds = {f: (s, e) for f, s, e in windows}
+    expected = {}
+    for r in matched.collect():
+        s, e = bounds[r.flow_file]
+        m, early, late = expected.get(r.flow_file, (0, 0, 0))
+        expected[r.flow_file] = (m + 1, early + (r.hit_ts < s), late + (r.hit_ts > e))
+    assert {f: (r.matched_hits, r.early_hits, r.late_hits) for f, r in got.items()} == expected
+    for f, r in got.items():
+        if r.early_hits:
+            assert 0 < r.max_lead_s <= 30
+        else:
+            assert r.max_lead_s is None
