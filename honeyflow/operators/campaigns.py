@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from honeyflow.functions.graph import connected_components
 from honeyflow.functions.joins import bounded_broadcast
 
 
@@ -58,28 +59,6 @@ def similar_pairs(sets: DataFrame, min_jaccard: float) -> DataFrame:
             .select("a", "b"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Label each vertex ``id`` with the smallest id of its component.
-
-    Iterative min-label propagation over undirected ``(a, b)`` edges. Each
-    round is a join and an aggregate; the labels are checkpointed to the
-    shared folder so lineage stays short, and the loop stops when no label
-    changes (the number of rounds is the graph's diameter).
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") < F.col("_old"))
-        best = best.checkpoint(eager=True)
-        if changed.limit(1).count() == 0:
-            return best
-        labels = best
-    return labels
-
-
 def campaign_clusters(attackers: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     """Each attacker ``(src_ip, ports)`` with its campaign (smallest member address) and size.
 
@@ -89,7 +68,7 @@ def campaign_clusters(attackers: DataFrame, min_jaccard: float = 0.5) -> DataFra
     groups = attackers.groupBy("ports").agg(F.min("src_ip").alias("id"))
     members = attackers.join(groups, "ports").select("src_ip", "id")
     edges = similar_pairs(groups.select("id", "ports"), min_jaccard)
-    comp = connected_components(groups.select("id"), edges)
-    labeled = members.join(comp, "id")
+    linked = connected_components(edges)
+    labeled = members.join(linked, "id", "left").withColumn("label", F.coalesce("label", "id"))
     sizes = labeled.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labeled.join(sizes, "label").select("src_ip", F.col("label").alias("campaign"), "size")

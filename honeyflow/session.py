@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a labeling job wants at any scale: adaptive execution re-plans joins
 # by their measured size and splits skewed shuffle partitions (one scanner can
@@ -57,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty output folder for one run of job ``name`` in the shared folder."""
     return f"{shared_dir(spark)}/honeyflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps columns prunable and their
+    sizes known to the planner.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import random
 
+from honeyflow.functions.graph import connected_components
 from honeyflow.operators.campaigns import campaign_clusters, similar_pairs
 
 
@@ -56,3 +57,18 @@ def test_campaigns_match_union_find(spark):
         members.setdefault(find(ip), []).append(ip)
     expected = {ip: (min(m), len(m)) for m in members.values() for ip in m}
     assert got == expected
+
+
+def test_long_chain_is_one_campaign(spark):
+    chain = [(f"198.51.{i // 250}.{i % 250:03d}", [i, i + 1, i + 2]) for i in range(300)]  # made-up addresses
+    df = spark.createDataFrame(chain, "src_ip string, ports array<int>")
+    got = campaign_clusters(df, 0.5).collect()
+    assert len(got) == 300
+    assert {(r.campaign, r.size) for r in got} == {("198.51.0.000", 300)}
+
+
+def test_components_ignore_self_links_repeats_and_nulls(spark):
+    links = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (2, 3), (None, 4), (9, 8), (8, 3)], "a long, b long")
+    got = {(r.id, r.label) for r in connected_components(links).collect()}
+    assert got == {(2, 2), (3, 2), (8, 2), (9, 2)}
+    assert connected_components(links.limit(0)).count() == 0
