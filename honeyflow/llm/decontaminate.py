@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeyflow.functions.joins import bounded_broadcast
-from honeyflow.llm.text import keep_columns, lower_ascii
+from honeyflow.llm.text import document_key, keep_columns, lower_ascii
 from honeyflow.session import materialize
 from honeyflow.sources.tables import read_table
 
@@ -71,11 +71,6 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WIND
     return hits
 
 
-def document_key() -> Column:
-    """Identifies a row of documents by its id and text."""
-    return F.xxhash64("doc_id", "text")
-
-
 def measure_contamination(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """Per contaminated ``doc_key``: ``n_hit`` words inside benchmark windows, their ``spans`` and ``item_ids``.
 

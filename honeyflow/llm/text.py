@@ -26,6 +26,11 @@ def remainder(doc_id: Column, n: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % n
 
 
+def document_key() -> Column:
+    """Identifies a row of documents by its id and text; only equal rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null counts as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
