@@ -81,7 +81,7 @@ def _pack(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, nr, squeeze = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(3)
+        part, nr = TaskContext.get().partitionId(), 0
         held, size, docs, rows = [], 0, [], []
 
         def flush() -> pa.RecordBatch:
@@ -100,7 +100,7 @@ def _pack(ranks: bytes):
                 if size >= LENGTH:
                     flat = np.concatenate(held)
                     for at in range(0, size - LENGTH + 1, LENGTH):
-                        rows.append((nr, LENGTH, docs, squeeze.compress(flat[at:at + LENGTH].tobytes())))
+                        rows.append((nr, LENGTH, docs, flat[at:at + LENGTH].tobytes()))
                         nr, docs = nr + 1, [doc_id]
                         if len(rows) >= 1000:
                             yield flush()
@@ -108,20 +108,24 @@ def _pack(ranks: bytes):
                     held, size, docs = [rest], len(rest), docs if len(rest) else []
         if size:
             flat = np.concatenate([*held, np.full(LENGTH - size, END_OF_TEXT, np.uint16)])
-            rows.append((nr, size, docs, squeeze.compress(flat.tobytes())))
+            rows.append((nr, size, docs, flat.tobytes()))
         yield flush()
     return run
 
 
 def _placed(packed: DataFrame, offsets: dict[int, int], n: int, key: int) -> DataFrame:
-    """``packed`` with the ``slot`` of each sequence instead of its number in its part."""
+    """``packed`` with the ``slot`` of each sequence instead of its number in its part; tokens travel compressed."""
     names = [c for c in packed.columns if c not in ("part", "nr")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before = np.array([offsets[p] for p in batch.column("part").to_pylist()], np.int64)
             slots = permute(before + batch.column("nr").to_numpy(), n, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), *[batch.column(c) for c in names]], ["slot", *names])
+            rest = {c: batch.column(c) for c in names}
+            if "tokens" in rest:
+                squeeze = zstandard.ZstdCompressor(3, write_content_size=False)
+                rest["tokens"] = pa.array([squeeze.compress(x) for x in rest["tokens"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), *rest.values()], ["slot", *names])
 
     kinds = {"n_tokens": "int", "doc_ids": "array<long>", "tokens": "binary"}
     return packed.mapInArrow(run, ", ".join(["slot long", *[f"{c} {kinds[c]}" for c in names]]))
@@ -148,7 +152,7 @@ def write_token_shards(documents: DataFrame, path: str, ranks: bytes, key: int =
     shard as a whole, so a lost executor leaves no torn files. No documents give
     no shards.
     """
-    packed = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack(ranks), _PACKED), "token-sequences")
+    packed = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack(ranks), _PACKED), "token-sequences", "zstd")
     counts = sorted((r.part, r.n) for r in packed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect())  # one row per task
     offsets, n = {}, 0
     for part, size in counts:
