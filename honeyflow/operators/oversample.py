@@ -26,16 +26,35 @@ from honeyflow.operators.models import NUMERIC_FEATURES
 INTEGER_FEATURES = ("packets", "bytes", "flag_syn", "flag_ack", "flag_fin", "flag_rst", "flag_psh", "flag_urg")
 
 
-def _partner_rows(features: list[str], seed: int):
+NEAR = 8  # rows on either side, in sorted order, among which a row's partner is sought
+
+
+def _nearest(z: np.ndarray) -> np.ndarray:
+    """For each row of sorted ``z`` the closest of its ``NEAR`` neighbours on either side; a single row gets itself."""
+    n = len(z)
+    best, partner = np.full(n, np.inf), np.arange(n)
+    for step in range(1, min(NEAR, n - 1) + 1):
+        gap = np.square(z[step:] - z[:-step]).sum(axis=1)
+        for own, other in ((slice(None, n - step), slice(step, n)), (slice(step, n), slice(None, n - step))):
+            closer = gap < best[own]
+            partner[own] = np.where(closer, np.arange(n)[other], partner[own])
+            best[own] = np.where(closer, gap, best[own])
+    return partner
+
+
+def _partner_rows(features: list[str], seed: int, means: list[float], spreads: list[float]):
     def run(batches):
-        rng = np.random.default_rng(seed)
+        from pyspark import TaskContext
+
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[features].to_numpy(dtype="float64")
             n = len(pdf)
-            nxt = np.arange(1, n + 1)
-            nxt[-1] = max(n - 2, 0)
+            with np.errstate(invalid="ignore"):
+                z = (np.log1p(np.abs(x)) - means) / spreads
+            nxt = _nearest(np.nan_to_num(z, nan=0.0, posinf=0.0, neginf=0.0))
             reps = pdf["_copies"].to_numpy(dtype="int64")
             base = np.repeat(np.arange(n), reps)
             if base.size == 0:
@@ -77,19 +96,16 @@ def smote(train: DataFrame, features: tuple[str, ...] = NUMERIC_FEATURES, target
     feats = list(features)
     minor = train.where(F.col(target_col) == F.lit(minority)).select(
         *[F.col(c).cast("double").alias(c) if c in feats else F.col(c) for c in train.columns])
-    stats = minor.agg(*[F.mean(F.log1p(F.abs(F.col(c)))).alias(f"m_{c}") for c in feats],
-                      *[F.stddev_pop(F.log1p(F.abs(F.col(c)))).alias(f"s_{c}") for c in feats]).first()
-    keys = []
-    for c in feats:
-        sd = stats[f"s_{c}"] or 1.0
-        z = (F.log1p(F.abs(F.col(c))) - F.lit(stats[f"m_{c}"] or 0.0)) / F.lit(sd if sd > 0 else 1.0)
-        keys.append(F.round(z, 1).alias(f"_k_{c}"))
+    finite = {c: F.when(F.abs(F.col(c)) < float("inf"), F.log1p(F.abs(F.col(c)))) for c in feats}  # NaN counts as above infinity
+    stats = minor.agg(*[F.mean(x).alias(f"m_{c}") for c, x in finite.items()],
+                      *[F.stddev_pop(x).alias(f"s_{c}") for c, x in finite.items()]).first()
+    means, spreads = [stats[f"m_{c}"] or 0.0 for c in feats], [stats[f"s_{c}"] or 1.0 for c in feats]
+    keys = [F.round((finite[c] - mean) / spread, 1).alias(f"_k_{c}") for c, mean, spread in zip(feats, means, spreads, strict=True)]
     copies = (F.lit(whole) + F.when(F.rand(seed) < F.lit(frac), 1).otherwise(0)).cast("int").alias("_copies")
     keyed = minor.select("*", *keys, F.rand(seed + 1).alias("_tie"), copies)
     key_cols = [f"_k_{c}" for c in feats] + ["_tie"]
-    n_parts = partitions or max(1, keyed.rdd.getNumPartitions())
-    sorted_rows = keyed.repartitionByRange(n_parts, *key_cols).sortWithinPartitions(*key_cols).drop(*key_cols)
-    synth = sorted_rows.mapInPandas(_partner_rows(feats, seed), schema=minor.schema)
+    sorted_rows = keyed.repartitionByRange(*([partitions] if partitions else []), *key_cols).sortWithinPartitions(*key_cols).drop(*key_cols)
+    synth = sorted_rows.mapInPandas(_partner_rows(feats, seed, means, spreads), schema=minor.schema)
     cast_back = [
         (F.round(F.col(c)).cast(train.schema[c].dataType) if c in INTEGER_FEATURES else F.col(c).cast(train.schema[c].dataType)).alias(c)
         if c in feats else F.col(c)

@@ -211,9 +211,11 @@ def recurring_attackers(attackers: DataFrame, min_windows: int = 2) -> DataFrame
         F.min("flow_file").alias("first_window"),
         F.max("flow_file").alias("last_window"),
         F.sum("hits").alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ports")))).alias("ports"),
-    )
-    return agg.where(F.col("windows") >= min_windows).select(
+    ).where(F.col("windows") >= min_windows)
+    # Distinct ports first, so that no row gathers more than there are ports.
+    ports = (attackers.select("src_ip", F.explode("ports").alias("port")).distinct()
+             .groupBy("src_ip").agg(F.array_sort(F.collect_list("port")).alias("ports")))
+    return agg.join(ports, "src_ip", "left").withColumn("ports", F.coalesce("ports", F.array().cast(ports.schema["ports"].dataType))).select(
         "src_ip", "windows", "first_window", "last_window", F.col("hits").cast("bigint").alias("hits"), "ports"
     )
 

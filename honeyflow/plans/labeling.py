@@ -16,7 +16,7 @@ from honeyflow.operators import behavior, correlate, enrich, labeling, reports,
 from honeyflow.plans.common import Evidence
 from honeyflow.rules import DEFAULT_RULES, Rules
 from honeyflow.schemas import FLOW_COLUMNS, HITS, LABELED_COLUMNS, STATUS_EVENTS, SUMMARY
-from honeyflow.session import run_dir, use_utc
+from honeyflow.session import exists, run_dir, use_utc
 from honeyflow.sources.corpus import read_labeled, write_labeled
 from honeyflow.sources.flow_export import read_flow_export
 from honeyflow.sources.tables import Tables
@@ -224,10 +224,14 @@ def relabel_windows(spark: SparkSession, ev: Evidence, out: str, reprocess: bool
 
 
 def window_relabel(spark: SparkSession, root: str, reprocess: bool = False, out: str | None = None) -> DataFrame:
-    """Relabel only pending (or, with ``reprocess``, all) finished windows, replacing their rows."""
+    """Relabel only pending (or, with ``reprocess``, all) finished windows, replacing their rows.
+
+    Windows that an earlier run into the same ``out`` has labeled are no longer pending.
+    """
     ev = Evidence(spark, root)
     out = out or run_dir(spark, "relabel")
-    rows = relabel_windows(spark, ev, out, reprocess)
+    status = f"{out}/status"
+    rows = relabel_windows(spark, ev, out, reprocess, status if exists(spark, status) else None)
     return rows.select("flow_file", "flow_start", "src_ip", "src_port", "dst_ip", "dst_port", "protocol",
                        "packets", "bytes", "label", "attack_type", "confidence", "evidence_source",
                        "behavioral_flags")

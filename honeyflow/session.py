@@ -68,3 +68,9 @@ def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFr
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever store its address names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
