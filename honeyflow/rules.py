@@ -17,6 +17,8 @@ class Rules:
     log_year: int = 2025
     # Clock slack, in seconds, on both ends of a capture window when matching hits.
     slack_s: int = 30
+    # How long before its capture was opened a flow may have started, in seconds.
+    flow_age_s: int = 1800
     # "first": a hit belongs to the first window in (start, end, file) order; "all": to every one.
     match: str = "first"
     # Width of the time buckets that turn the interval join into an equi-join.

@@ -89,6 +89,10 @@ SUMMARY = _schema(
     ("attack_types", S),
 )
 
+MANIFEST = _schema(
+    ("file_name", S), ("start_time", T), ("end_time", T), ("duration_s", L), ("flows", L), ("bytes", L),
+    ("packets", L), ("src_ips", L), ("dst_ips", L),
+)
 STATUS_EVENTS = _schema(("file_name", S), ("labeling_status", S), ("status_at", T))
 
 TABLE_SCHEMAS = {
