@@ -91,6 +91,12 @@ def sweep_sources(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES)
     return behavior.sweep_sources(Tables(spark, root).flows, rules.min_ports, rules.min_hosts)
 
 
+def port_sweep_timeline(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ports that each sweeping source reaches per minute (UTC), to tell fast scanners from slow ones."""
+    use_utc(spark)
+    return behavior.port_sweep_timeline(Tables(spark, root).flows, rules.min_ports)
+
+
 def threat_intel_enrichment(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every flow with its source's intel score, country and flag."""
     t = Tables(spark, root)
