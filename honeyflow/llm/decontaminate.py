@@ -8,7 +8,7 @@ full windows are then verified word by word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeyflow.functions.joins import bounded_broadcast
@@ -19,6 +19,7 @@ from honeyflow.sources.tables import read_table
 WINDOW = 10  # words
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # before lower-casing
+STRETCH = 1000  # words of a document looked at together
 MAX_WINDOWS = 500_000  # a larger benchmark is joined by a shuffle instead of a broadcast
 
 
@@ -50,22 +51,27 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WIND
     """Verified hits: ``doc_key``, ``first`` (0-based word), ``length`` and ``item_id``.
 
     ``doc_key`` is ``document_key()`` of the row, so rows with the same id and
-    text share their hits.
+    text share their hits. Documents are cut into stretches that overlap by a
+    window, so the work grows with their length and no faster.
     """
     known = materialize(benchmark_windows(benchmark, length), "benchmark-windows")
-    split = documents.select(document_key().alias("doc_key"), words(F.col("text")).alias("w"))
+    whole = documents.select(document_key().alias("doc_key"), words(F.col("text")).alias("all"))
+    cuts = F.sequence(F.lit(0), F.greatest(F.size("all") - 1, F.lit(0)), F.lit(STRETCH))
+    stretches = F.transform(cuts, lambda i: F.struct(i.alias("cut"), F.slice("all", i + 1, STRETCH + length - 1).alias("w")))
+    split = whole.select("doc_key", F.inline(stretches))
     hits = None
     for n in sorted(r.length for r in known.select("length").distinct().collect()) or [length]:  # at most ``length`` values
         size = (n + 1) // 2
         step = n - size + 1
         same = known.where(F.col("length") == n)
         parts = same.select(F.explode(_blocks(F.col("window"), size, 1)).alias("hash")).distinct()
-        near = (split.select("doc_key", "w", F.posexplode(_blocks(F.col("w"), size, step)).alias("block", "hash"))
+        near = (split.select("doc_key", "cut", "w", F.posexplode(_blocks(F.col("w"), size, step)).alias("block", "hash"))
                 .join(bounded_broadcast(parts, MAX_WINDOWS), "hash")
                 .withColumn("at", F.col("block") * step))
         starts = F.sequence(F.greatest(F.col("at") - step + 1, F.lit(0)), F.col("at"))
-        around = (near.select("doc_key", "w", F.explode(starts).alias("first")).where(F.col("first") + n <= F.size("w"))
-                  .select("doc_key", "first", F.slice("w", F.col("first") + 1, n).alias("window")))
+        around = (near.select("doc_key", "cut", "w", F.explode(starts).alias("first"))
+                  .where((F.col("first") + n <= F.size("w")) & (F.col("first") < STRETCH))
+                  .select("doc_key", (F.col("cut") + F.col("first")).alias("first"), F.slice("w", F.col("first") + 1, n).alias("window")))
         found = around.join(bounded_broadcast(same, MAX_WINDOWS), "window").select("doc_key", "first", "length", "item_id")
         hits = found if hits is None else hits.unionByName(found)
     return hits
@@ -77,23 +83,15 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, length: in
     ``spans`` are the merged stretches of hit words, as 0-based ``first`` and
     exclusive ``end``.
     """
-    hits = find_passages(documents, benchmark, length)
-    per_doc = hits.groupBy("doc_key").agg(F.collect_set(F.struct("first", "length")).alias("at"), F.collect_set("item_id").alias("item_ids"))
-    return (per_doc.withColumn("spans", _merged(F.sort_array("at")))
-            .withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"]))
-            .select("doc_key", "n_hit", "spans", "item_ids"))
-
-
-def _merged(windows: Column) -> Column:
-    """Sorted windows joined where they touch or overlap."""
-    def add(done: Column, w: Column) -> Column:
-        end = w["first"] + w["length"]
-        last = F.element_at(done, -1)
-        joined = F.struct(last["first"].alias("first"), F.greatest(last["end"], end).alias("end"))
-        fresh = F.struct(w["first"].alias("first"), end.alias("end"))
-        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= w["first"]),
-                      F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))).otherwise(F.concat(done, F.array(fresh)))
-    return F.aggregate(windows, F.array().cast("array<struct<first:int,end:int>>"), add)
+    hits = find_passages(documents, benchmark, length).distinct().withColumn("end", F.col("first") + F.col("length"))
+    in_order = Window.partitionBy("doc_key").orderBy("first", "length")
+    apart = F.col("first") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (hits.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+                .withColumn("nr", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    merged = numbered.groupBy("doc_key", "nr").agg(F.min("first").alias("first"), F.max("end").alias("end"), F.collect_set("item_id").alias("items"))
+    return merged.groupBy("doc_key").agg(
+        F.sum(F.col("end") - F.col("first")).alias("n_hit"), F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("item_ids"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:

@@ -112,6 +112,25 @@ def test_passages_of_the_benchmark(spark, docs):
     assert find_passages(docs(rows), bench.limit(0)).count() == 0
 
 
+def test_passages_of_long_documents_match_a_scan(spark, docs):
+    rng = random.Random(2)
+    long = [rng.choice("abcdefgh") + str(rng.randrange(40)) for _ in range(5000)]
+    starts = [*range(980, 1010, 7), 0, 1995, 3000, 3010, 4988]  # around the cuts and at both ends
+    items = [long[s:s + 12] for s in starts] + [["a1", "b2"], ["c3"]]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    hit, found = set(), set()
+    for i, item in enumerate(items):
+        n = min(10, len(item))
+        windows = {tuple(item[k:k + n]) for k in range(len(item) - n + 1)}
+        for at in range(len(long) - n + 1):
+            if tuple(long[at:at + n]) in windows:
+                hit |= set(range(at, at + n))
+                found.add(i)
+    row = measure_contamination(docs([(1, " ".join(long))]), bench).first()
+    assert (row.n_hit, set(row.item_ids)) == (len(hit), found)
+    assert [k for s in row.spans for k in range(s.first, s.end)] == sorted(hit)
+
+
 def _forms(text):
     found = [(m.start(), 1, m.end(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(m.start(), 2, m.end(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x) < 256 for x in m[0].split("."))]
