@@ -105,12 +105,6 @@ def log_scale(df: DataFrame, cols: tuple[str, ...] = LOG_SCALED) -> DataFrame:
     return df.withColumns({f"log_{c}": scaled(c) for c in cols})
 
 
-def coerce_numeric(col: Column) -> Column:
-    """Parse as a number; unparseable, null and NaN give 0, infinity is kept."""
-    x = col.try_cast("double")
-    return F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))
-
-
 def tier_of(source_file: Column) -> Column:
     """The tier file kind of a corpus file name ``.../<window>_<tier>.csv``."""
     return F.nullif(F.regexp_extract(source_file, r"_(attacks|suspicious|normal)\.csv$", 1), F.lit(""))
@@ -181,11 +175,3 @@ def load_tier(corpus: DataFrame, tier: str, date_from: str | None = None,
     if date_to is not None:
         cond = cond & (F.col("date") <= F.lit(date_to))
     return corpus.where(cond)
-
-
-def combine(*parts: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Union by column name; columns missing from a part are null there, duplicates kept."""
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out.select(*order) if order else out

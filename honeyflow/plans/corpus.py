@@ -108,7 +108,8 @@ def temporal_split(spark: SparkSession, root: str, train_frac: float = 0.8,
 
 def stratified_split(spark: SparkSession, root: str, test_frac: float = 0.2, seed: int = 42) -> DataFrame:
     """Row counts per (target, split) of a stratified random split."""
-    rows = splits.stratified_split(prepare.binary_target(_corpus(spark, root)), test_frac, seed)
+    keys = ["flow_file", "flow_start", "src_ip", "src_port", "dst_ip", "dst_port", "target"]  # all that the counts need to travel
+    rows = splits.stratified_split(prepare.binary_target(_corpus(spark, root)).select(*keys), test_frac, seed)
     return rows.groupBy("target", "split").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -172,14 +172,26 @@ def window_labeling(spark: SparkSession, root: str, out: str | None = None,
     return rows.select(*LABELED_COLUMNS)
 
 
-def labeling_summary(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per window: label counts, attack percentage, attackers and attack types."""
-    return reports.labeling_summary(labeled_flows(Evidence(spark, root, rules)))
+def stored_or_new(spark: SparkSession, root: str, rules: Rules, stored: str | None) -> tuple[DataFrame, DataFrame]:
+    """Labeled flows and their per-window summary: from the output folder ``stored`` of a labeling job, else computed."""
+    if stored is not None:
+        use_utc(spark)
+        return read_labeled(spark, f"{stored}/labeled"), read_summary(spark, f"{stored}/summary")
+    labeled = labeled_flows(Evidence(spark, root, rules))
+    return labeled, reports.labeling_summary(labeled)
 
 
-def window_alerts(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Windows with an abnormal attack share or volume, with the reasons."""
-    summary = reports.labeling_summary(labeled_flows(Evidence(spark, root, rules)))
+def labeling_summary(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, stored: str | None = None) -> DataFrame:
+    """Per window: label counts, attack percentage, attackers and attack types.
+
+    With ``stored``, the output folder of a labeling job, nothing is labeled again.
+    """
+    return stored_or_new(spark, root, rules, stored)[1]
+
+
+def window_alerts(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, stored: str | None = None) -> DataFrame:
+    """Windows with an abnormal attack share or volume, with the reasons; ``stored`` as in ``labeling_summary``."""
+    summary = stored_or_new(spark, root, rules, stored)[1]
     return reports.window_alerts(summary, rules.alert_min_pct, rules.alert_min_flows)
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from honeyflow.operators import campaigns, reports
 from honeyflow.plans.common import Evidence
-from honeyflow.plans.labeling import labeled_flows
+from honeyflow.plans.labeling import stored_or_new
 from honeyflow.rules import DEFAULT_RULES, Rules
 from honeyflow.sources.tables import Tables
 
@@ -51,11 +50,10 @@ def intel_coverage(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES)
     return reports.intel_coverage(ev.attackers, ev.tables.threat_intel, rules.min_score)
 
 
-def dataset_profile(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One-row profile of the labeled dataset."""
-    ev = Evidence(spark, root, rules)
-    labeled = labeled_flows(ev)
-    return reports.dataset_profile(ev.hits, labeled, reports.labeling_summary(labeled))
+def dataset_profile(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, stored: str | None = None) -> DataFrame:
+    """One-row profile of the labeled dataset, read from ``stored`` if that names a labeling job's output folder."""
+    labeled, summary = stored_or_new(spark, root, rules, stored)
+    return reports.dataset_profile(Evidence(spark, root, rules).hits, labeled, summary)
 
 
 def country_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +76,3 @@ def campaign_clusters(spark: SparkSession, root: str, min_windows: int = 2, min_
     ev = Evidence(spark, root)
     recurring = reports.recurring_attackers(ev.attackers, min_windows)
     return campaigns.campaign_clusters(recurring.select("src_ip", "ports"), min_jaccard)
-
-
-def hits_with_interval(hits: DataFrame, minutes: int = 5) -> DataFrame:
-    """Hits with ``interval_start``: the time truncated to a multiple of ``minutes`` since the epoch."""
-    return hits.withColumn("interval_start", F.window("hit_ts", f"{minutes} minutes").start)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +28,20 @@ def split_corpus(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
             with_split.where(F.col("split") == "test").drop("split"))
 
 
+def in_fixed_order(train: DataFrame) -> DataFrame:
+    """Training rows with only the columns that matter, checkpointed in an order that depends on their values alone.
+
+    Trees sample rows by their place in a partition, so one seed gives one
+    model only if rows always take the same places.
+    """
+    cols = list(dict.fromkeys([*FLOW_COLUMNS, *models.NUMERIC_FEATURES, *models.CATEGORICAL_FEATURES, "target"]))
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return train.select(*cols).repartition(parts, *cols).sortWithinPartitions(*cols).checkpoint()
+
+
 def _train_detector(spark: SparkSession, root: str, estimator, scale: bool = False):
     train, test = split_corpus(spark, root)
-    train = train.checkpoint(eager=True)
+    train = in_fixed_order(train)
     model, steps = models.train_binary(train, estimator, scale=scale)
     return model, steps, train, test
 
@@ -49,7 +61,7 @@ def random_forest_train(spark: SparkSession, root: str) -> DataFrame:
 def mlp_train(spark: SparkSession, root: str) -> DataFrame:
     """Train a two-hidden-layer perceptron on standardized features and score the test windows."""
     train, test = split_corpus(spark, root)
-    train = train.checkpoint(eager=True)
+    train = in_fixed_order(train)
     n_inputs = len(models.fit_feature_steps(train).names)
     model, _ = models.train_binary(train, models.mlp(n_inputs), scale=True)
     return models.score(model, test, ["flow_file", "target"]).select(*OUTPUT)
@@ -75,8 +87,13 @@ def detector_training(spark: SparkSession, root: str, out: str | None = None) ->
     return stored
 
 
-def top_feature_importances(spark: SparkSession, root: str) -> DataFrame:
-    """The ten most important features of the boosted-tree detector."""
+def top_feature_importances(spark: SparkSession, root: str, detector: str | None = None) -> DataFrame:
+    """The ten most important features of the boosted-tree detector.
+
+    ``detector`` names the output folder of an earlier ``detector_training``; without it one is trained.
+    """
+    if detector is not None:
+        return spark.read.parquet(f"{detector}/importances")
     model, steps, _, _ = _train_detector(spark, root, models.gbt())
     return models.top_features(spark, model, steps)
 
@@ -93,11 +110,16 @@ def multiclass_train(spark: SparkSession, root: str, task: str = "attack_categor
     return model.transform(test).select("flow_file", F.col("class").alias("actual"), "predicted")
 
 
-def flow_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Score every raw flow with the saved detector, after the same feature steps as in training."""
-    out = out or run_dir(spark, "scoring")
-    model, _, _, _ = _train_detector(spark, root, models.gbt())
-    reloaded = models.save_and_reload(model, f"{out}/model")
+def flow_scoring(spark: SparkSession, root: str, out: str | None = None, detector: str | None = None) -> DataFrame:
+    """Score every raw flow with the saved detector, after the same feature steps as in training.
+
+    ``detector`` names the output folder of an earlier ``detector_training``;
+    without it one is trained and saved to ``out``.
+    """
+    if detector is None:
+        detector = out or run_dir(spark, "scoring")
+        _train_detector(spark, root, models.gbt())[0].write().save(f"{detector}/model")
+    reloaded = PipelineModel.load(f"{detector}/model")
     flows = with_flow_features(Tables(spark, root).flows.select(*FLOW_COLUMNS))
     keep = ["flow_start", "src_ip", "dst_ip", "dst_port", "flow_file"]
     return models.score(reloaded, flows, keep).select(*keep, "probability", "prediction")
