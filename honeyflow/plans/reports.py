@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from honeyflow.operators import campaigns, reports
+from honeyflow.operators import campaigns, investigate, reports
 from honeyflow.plans.common import Evidence
 from honeyflow.plans.labeling import stored_or_new
 from honeyflow.rules import DEFAULT_RULES, Rules
@@ -76,3 +76,23 @@ def campaign_clusters(spark: SparkSession, root: str, min_windows: int = 2, min_
     ev = Evidence(spark, root)
     recurring = reports.recurring_attackers(ev.attackers, min_windows)
     return campaigns.campaign_clusters(recurring.select("src_ip", "ports"), min_jaccard)
+
+
+def attacker_reach(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each honeypot attacker did to the rest of the network, before and after it hit the honeypot."""
+    ev = Evidence(spark, root, rules)
+    return investigate.attacker_reach(ev.hits, ev.flows, rules.decoy_cidrs)
+
+
+def benign_contamination(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, stored: str | None = None) -> DataFrame:
+    """Sources labeled benign in a window although they attacked the honeypot at another time."""
+    ev = Evidence(spark, root, rules)
+    return investigate.benign_contamination(stored_or_new(spark, root, rules, stored)[0], ev.hits, ev.manifest)
+
+
+def labeling_rule_comparison(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, min_score: int = 26,
+                             stored: str | None = None) -> DataFrame:
+    """Labels that would change if attacks were verified by destination and intel flagged from ``min_score`` on."""
+    if min_score > rules.min_score:
+        raise ValueError(f"min_score can be at most {rules.min_score}, the score of the present rules")
+    return investigate.compare_rules(stored_or_new(spark, root, rules, stored)[0], rules.decoy_cidrs, min_score)

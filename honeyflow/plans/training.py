@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeyflow.functions.features import with_flow_features
@@ -110,6 +110,46 @@ def multiclass_train(spark: SparkSession, root: str, task: str = "attack_categor
     return model.transform(test).select("flow_file", F.col("class").alias("actual"), "predicted")
 
 
+def tier_tactic_confusion(spark: SparkSession, root: str, num_trees: int = 200) -> DataFrame:
+    """Which tiers, and which tactics of attacks, a forest confuses on the test windows: rows per actual and predicted class."""
+    use_utc(spark)
+    corpus = Tables(spark, root).labeled_flows
+    windows = splits.temporal_split(prepare.binary_target(corpus))
+    tier = prepare.tier_of(F.col("source_file"))
+    counts = None
+    for task, name in (("tier", tier), ("tactic", F.when(tier == "attacks", F.col("mitre_tactic")))):
+        rows = splits.with_split(corpus.withColumn("class", name).where("class is not null"), windows)
+        model = models.train_multiclass(rows.where("split = 'train'").checkpoint(), num_trees=num_trees)
+        one = (model.transform(rows.where("split = 'test'")).groupBy(F.lit(task).alias("task"), F.col("class").alias("actual"), "predicted")
+               .agg(F.count(F.lit(1)).alias("rows")))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("task", "actual")))
+
+
+def class_weighted_training(spark: SparkSession, root: str, out: str | None = None, num_trees: int = 200) -> DataFrame:
+    """Train the forest without weights, with balanced ones and with attacks counting 500 times; compare them on the test windows.
+
+    The fitted models are saved below ``out``, one folder per weighting.
+    """
+    out = out or run_dir(spark, "weighted")
+    train, test = split_corpus(spark, root)
+    train = in_fixed_order(train)
+    balanced = {r.target: r.weight for r in prepare.class_weights(train).collect()}  # one row per class
+    forest = models.random_forest(num_trees, weight_col="weight")
+    scored = None
+    for name, weights in {"none": {0: 1.0, 1: 1.0}, "balanced": balanced, "1:500": {0: 1.0, 1: 500.0}}.items():
+        normal, attack = weights.get(0, 1.0), weights.get(1, 1.0)
+        model, _ = models.train_binary(train.withColumn("weight", F.when(F.col("target") == 1, attack).otherwise(normal)), forest)
+        model = models.save_and_reload(model, f"{out}/{name.replace(':', '-')}")
+        one = models.score(model, test, ["target"]).select(
+            F.lit(name).alias("weighting"), F.lit(normal).alias("normal_weight"), F.lit(attack).alias("attack_weight"), "target",
+            F.col("probability").alias("score"))
+        scored = one if scored is None else scored.unionByName(one)
+    weights = scored.groupBy("weighting").agg(F.first("normal_weight").alias("normal_weight"), F.first("attack_weight").alias("attack_weight"))
+    return evaluate.threshold_metrics(scored, (0.5,), "weighting").join(weights, "weighting").select(
+        "weighting", "normal_weight", "attack_weight", "tp", "fp", "tn", "fn", "precision", "recall", "f1", "mcc", "fpr")
+
+
 def flow_scoring(spark: SparkSession, root: str, out: str | None = None, detector: str | None = None) -> DataFrame:
     """Score every raw flow with the saved detector, after the same feature steps as in training.
 
