@@ -129,6 +129,10 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, length: int = LENGTH)
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in sorted_groups(batches, "piece"):
+        # A run of a large group stands in several pieces, but is no repeat of itself.
+        order = np.lexsort((rows["run"], rows["doc"]))
+        new = np.append(True, (np.diff(rows["doc"][order]) != 0) | (np.diff(rows["run"][order]) != 0))
+        rows = {name: x[order[new]] for name, x in rows.items()}
         data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
         n = (rows["run"] >> 2) & 1023
         sizes = n + LENGTH - 1
@@ -138,7 +142,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, string = repeated_strings(data, at)
         twice = twice[np.lexsort((start[twice], doc[twice], string[twice]))]
         later = twice[1:][string[twice[1:]] == string[twice[:-1]]]
-        later = later[(doc[later] != np.roll(doc[later], 1)) | (start[later] != np.roll(start[later], 1)) | (np.arange(len(later)) == 0)]
         later = later[np.lexsort((start[later], doc[later]))]
         cut = np.flatnonzero((np.diff(doc[later]) != 0) | (np.diff(start[later]) > 1)) + 1
         first, last = np.append(0, cut)[:len(later)], np.append(cut, len(later))[:len(later)] - 1

@@ -5,6 +5,7 @@ import re
 
 import xxhash
 
+from honeyflow.llm import repeats
 from honeyflow.llm.decontaminate import drop_contaminated, find_passages, measure_contamination
 from honeyflow.llm.personal_data import find_personal_data
 from honeyflow.llm.repeats import remove_repeats
@@ -43,6 +44,15 @@ def test_repeats_match_a_scan_of_all_strings(docs):
     assert got == _repeats(rows)
 
 
+def test_repeats_in_groups_cut_into_tiles(docs, monkeypatch):
+    monkeypatch.setattr(repeats, "TILE", 4)
+    rng = random.Random(12)
+    shared = _text(rng, 90)
+    rows = [(k, _text(rng, 80) + shared + _text(rng, 80)) for k in range(60)]  # each with other text around the passage
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs(rows).repartition(4)).collect()}
+    assert got == _repeats(rows)
+
+
 def test_repeats_join_rows_of_one_document(docs):
     got = {r.doc_id: (r.n_bytes, r.n_removed) for r in remove_repeats(docs([(1, "ab"), (1, "c"), (None, "d")])).collect()}
     assert got == {1: (4, 0), None: (1, 0)}
