@@ -58,7 +58,7 @@ def _ordered(calls: DataFrame) -> DataFrame:
     needs = (calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs"))
              .checkpoint())
     free = calls.join(needs.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
-    placed = free.select("conv_id", "call_id", F.col("turn").alias("place"), F.lit(0).alias("level"))
+    placed = free.select("conv_id", "call_id", F.col("turn").alias("place"), F.lit(0).alias("level")).checkpoint()
     while needs.limit(1).count():  # one round for each link of the longest chain of references
         before = placed.select("conv_id", F.col("call_id").alias("needs"), F.col("place").alias("_place"), F.col("level").alias("_level"))
         ready = (needs.join(before, ["conv_id", "needs"], "left").groupBy("conv_id", "call_id", "turn")
