@@ -34,7 +34,9 @@ FORMS = {
 }
 MARKS = {"email": "@", "ip": r"[0-9]", "card": r"[0-9]", "phone": r"\+", "other": r"[0-9@]"}  # no match without one
 
-CONTEXT = r"(\S+\s+\S+)\s+$"  # the two words before
+CONTEXT = r"(\S+\s+\S+)\s*$"  # the two words before
+IDENTIFIER = "0"  # stands for an earlier instance in a pattern; no other word there has a digit
+BLANK = " \t\n\x0b\f\r"
 ROUNDS = 3
 MIN_SEEDS = 3  # different seeds behind a pattern
 MIN_SCORE = 0.7
@@ -58,7 +60,8 @@ def _valid(kind: Column, match: Column) -> Column:
 def find_forms(documents: DataFrame) -> DataFrame:
     """Matches of all forms: ``doc_key``, ``kind``, ``start``, ``end`` (code points), ``match`` and ``before``.
 
-    ``before`` holds the last characters between the match and the one before it.
+    ``before`` holds the last characters between the match and the one before
+    it, without white space at their end.
     """
     text = F.col("text")
     by_kind = []
@@ -69,7 +72,7 @@ def find_forms(documents: DataFrame) -> DataFrame:
     each = documents.select(document_key().alias("doc_key"), F.explode(F.array(*by_kind)).alias("k")).where("k.parts is not null").distinct()
     found = (each.select("doc_key", "k.kind", F.posexplode("k.parts").alias("nr", "p"))
              .select("doc_key", "kind", "nr", F.col("p")["gap"].alias("gap"), F.col("p")["match"].alias("match")).where("match is not null")
-             .select("doc_key", "kind", "nr", F.length("gap").cast("long").alias("skip"), F.right("gap", F.lit(80)).alias("before"), "match"))
+             .select("doc_key", "kind", "nr", F.length("gap").cast("long").alias("skip"), F.right(F.rtrim("gap", F.lit(BLANK)), F.lit(80)).alias("before"), "match"))
     so_far = Window.partitionBy("doc_key", "kind").orderBy("nr").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("skip") + F.length("match")).over(so_far)
     return (found.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
@@ -77,12 +80,25 @@ def find_forms(documents: DataFrame) -> DataFrame:
 
 
 def discover(found: DataFrame) -> DataFrame:
-    """Instances among ``found`` that no form explains, but that stand where personal data does."""
+    """Instances among ``found`` that no form explains, but that stand where personal data does.
+
+    Words that directly follow each other are one instance, such as a number
+    written in groups, unless a form explains only some of them.
+    """
     named = F.col("kind") != "other"
     up = Window.partitionBy("doc_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy("doc_key").orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
     met = (F.max(F.when(named, F.col("end"))).over(up) > F.col("start")) | (F.min(F.when(named, F.col("start"))).over(down) < F.col("end"))
-    marked = materialize(found.withColumn("seed", F.coalesce(met, F.lit(False))).where(~named)
+    words = found.withColumn("seed", F.coalesce(met, F.lit(False))).where(~named)
+    in_order = Window.partitionBy("doc_key").orderBy("start")
+    follows = (F.col("before") == "") & (F.lag("seed").over(in_order) == F.col("seed"))
+    parts = F.array_sort(F.collect_list(F.struct("start", "match")))
+    joined = (words.withColumn("first", F.when(follows, 0).otherwise(1)).withColumn("nr", F.sum("first").over(in_order)).groupBy("doc_key", "nr")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_join(F.transform(parts, lambda p: p["match"]), " ").alias("match"),
+                   F.min_by("before", "start").alias("before"), F.first("seed").alias("seed")))
+    last, second_last = (F.lag("before", n).over(in_order) for n in (1, 2))
+    before = F.concat_ws(" ", F.when(second_last.isNotNull(), IDENTIFIER), last, F.when(last.isNotNull(), IDENTIFIER), "before")
+    marked = materialize(joined.withColumn("before", before)
                          .select("doc_key", "start", "end", "match", lower_ascii(F.regexp_extract("before", CONTEXT, 1)).alias("pattern"), "seed"), "identifiers")
 
     links = marked.where("pattern != ''").groupBy("pattern", "match").agg(F.max("seed").alias("seed"))

@@ -168,3 +168,11 @@ def test_personal_data_by_context(docs):
     keys = {r.doc_id: r.k for r in docs(rows).select("doc_id", document_key().alias("k")).collect()}
     assert [tuple(s) for s in spans[keys[9]]] == [(19, 5, 26, "other")]
     assert keys[10] not in spans
+
+
+def test_personal_data_after_other_numbers(docs):
+    # Made-up identifiers: a number among the two words before, and one written in groups.
+    rows = [(i, f"invoice {i} account user{i}@mail.example") for i in range(5)] + [(8, "invoice 12 account K-778 is due"), (9, "invoice 12 account 555 123 4567 is due")]
+    spans = {r.doc_key: [tuple(s) for s in r.spans] for r in find_personal_data(docs(rows)).collect()}
+    keys = {r.doc_id: r.k for r in docs(rows).select("doc_id", document_key().alias("k")).collect()}
+    assert spans[keys[8]] == [(19, 5, 24, "other")] and spans[keys[9]] == [(19, 5, 31, "other")]
