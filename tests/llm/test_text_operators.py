@@ -109,6 +109,13 @@ def test_one_near_copy_stays(docs):
     assert drop_near_copies(docs([])).count() == 0
 
 
+def test_one_near_copy_stays_without_ids(docs):
+    base = _text(random.Random(1), 900)
+    rows = [(5, base), (None, base.replace("t", "T")), (None, "only here"), (None, "stands here twice"), (None, "stands here twice"), (None, None)]
+    kept = drop_near_copies(docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "only here"), (0, "stands here twice"), (5, base)]
+
+
 def test_passages_of_the_benchmark(spark, docs):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     bench = spark.createDataFrame([(1, item), (10, "Two words"), (2, None), (3, "--")], "item_id long, text string")
