@@ -53,23 +53,41 @@ def _ordered(calls: DataFrame) -> DataFrame:
     """``calls`` with ``place`` and ``level``: sorted by them, every call follows those that it refers to.
 
     ``place`` is the call's own turn, or that of a later call whose result it
-    uses. Calls that refer to each other in a circle, or to a missing call, get null.
+    uses; ``level`` orders calls that share a place. Calls that refer to a
+    missing call, or to each other in a circle, get null, and so does what
+    uses the latter.
+
+    Calls are usually logged after those that they use, and are in order as
+    they stand. Only from a chat's first call on that uses a later one are
+    places found in rounds, one for each link of a chain of calls.
     """
-    needs = (calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs"))
-             .checkpoint())
-    free = calls.join(needs.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
-    placed = free.select("conv_id", "call_id", F.col("turn").alias("place"), F.lit(0).alias("level")).checkpoint()
-    while needs.limit(1).count():  # one round for each link of the longest chain of references
-        before = placed.select("conv_id", F.col("call_id").alias("needs"), F.col("place").alias("_place"), F.col("level").alias("_level"))
+    refers = (calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs"))
+              .join(calls.select("conv_id", F.col("call_id").alias("needs"), F.col("turn").alias("needs_turn")), ["conv_id", "needs"], "left")
+              .checkpoint())
+    lost = refers.where("needs_turn is null").select("conv_id", "call_id").distinct().withColumn("lost", F.lit(True))
+    late = refers.where("needs_turn >= turn").groupBy("conv_id").agg(F.min("turn").alias("first_late")).checkpoint()
+    in_order = F.col("first_late").isNull() | (F.col("turn") < F.col("first_late"))
+    own = [F.col("turn").alias("place"), F.lit(0).alias("level")]
+    if not late.limit(1).count():
+        return calls.join(lost, ["conv_id", "call_id"], "left").select(*calls.columns, *[F.when(F.col("lost").isNull(), c).alias(n) for c, n in zip(own, ("place", "level"), strict=True)])
+    chats = calls.select("conv_id", "call_id", "turn").join(late, "conv_id")  # those with a call before what it uses
+    needs = refers.where("needs_turn is not null").join(late, "conv_id").where(~in_order).select("conv_id", "call_id", "turn", "needs").checkpoint()
+    free = chats.join(needs.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
+    placed = free.select("conv_id", "call_id", *own).checkpoint()
+    while needs.limit(1).count():
+        before = placed.select("conv_id", F.col("call_id").alias("needs"), F.struct("place", "level").alias("last"))
         ready = (needs.join(before, ["conv_id", "needs"], "left").groupBy("conv_id", "call_id", "turn")
-                 .agg(F.max("_place").alias("_place"), F.max("_level").alias("_level"), F.count_if(F.col("_place").isNull()).alias("open"))
-                 .where("open = 0").select("conv_id", "call_id", F.greatest("turn", "_place").alias("place"), (F.col("_level") + 1).alias("level"))
+                 .agg(F.max("last").alias("last"), F.count_if(F.col("last").isNull()).alias("open")).where("open = 0")
+                 .select("conv_id", "call_id", F.greatest("turn", "last.place").alias("place"),
+                         F.when(F.col("last.place") >= F.col("turn"), F.col("last.level") + 1).otherwise(0).alias("level"))
                  .checkpoint())
         if not ready.limit(1).count():
             break
-        placed = placed.unionByName(ready)
+        placed = placed.unionByName(ready).checkpoint()
         needs = needs.join(ready.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti").checkpoint()
-    return calls.join(placed, ["conv_id", "call_id"], "left")
+    found = (calls.join(late, "conv_id", "left").join(placed, ["conv_id", "call_id"], "left").join(lost, ["conv_id", "call_id"], "left"))
+    known = F.col("lost").isNull()
+    return found.select(*calls.columns, *[F.when(known, F.when(F.col("first_late").isNull(), c).otherwise(F.col(n))).alias(n) for c, n in zip(own, ("place", "level"), strict=True)])
 
 
 def format_tool_chats(messages: DataFrame, schemas: dict[str, dict[str, str]]) -> DataFrame:

@@ -135,3 +135,18 @@ def test_tool_chats(spark):
                                                         "e": "unknown tool", "f": "q", "g": "not an object", "z": "no call"}
     assert (by_id["a"].place, by_id["a"].level) < (by_id["b"].place, by_id["b"].level)
     assert got.where("conv_id = 2").first().json == "{}"
+
+
+def test_tool_calls_follow_what_they_use(spark):
+    """Long chats in order, and chats whose calls stand before, or in a circle with, what they use."""
+    n = 300
+    uses = {(1, i): [i - 1] for i in range(1, n)} | {(1, 0): []}  # made-up calls, by chat and turn: the turns whose results they use
+    uses |= {(2, 0): [], (2, 1): [4], (2, 2): [1], (2, 3): [2, 0], (2, 4): [], (2, 5): [3, 4]}
+    uses |= {(3, 0): [], (3, 1): [2], (3, 2): [3], (3, 3): [1], (3, 4): [9], (3, 5): [0]}
+    rows = [(chat, turn, "assistant", "", [(str(turn), "find", '{"q":[' + ",".join(f'"$result:{u}"' for u in own) + "]}")], None) for (chat, turn), own in uses.items()]
+    schema = "conv_id long, turn int, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    got = format_tool_chats(spark.createDataFrame(rows, schema), {"find": {"q": "array"}}).where("call_id is not null").collect()
+    lost = {(r.conv_id, r.turn) for r in got if r.problem == "circular or missing reference"}
+    assert lost == {(3, 1), (3, 2), (3, 3), (3, 4)}
+    at = {(r.conv_id, r.turn): (r.place, r.level) for r in got}
+    assert all(at[chat, u] < at[chat, turn] for (chat, turn), own in uses.items() for u in own if (chat, turn) not in lost)
