@@ -31,6 +31,11 @@ def anonymize(df: DataFrame) -> DataFrame:
     return df.withColumns(changes)
 
 
+def released_field(name: Column, value: Column) -> Column:
+    """The ``value`` of column ``name`` as ``anonymize`` would leave it."""
+    return F.when(name.isin("src_ip", "dst_ip"), short_hash(value)).when(name == "raw_log", F.lit(BLANK_RAW_LOG)).otherwise(value)
+
+
 def salted_hash(col: Column, salt: str) -> Column:
     return F.sha2(F.concat(F.lit(salt), col), 256)
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from honeyflow.functions.ranking import dense_row_ids
 from honeyflow.operators import oversample, prepare, privacy, splits
 from honeyflow.operators.models import NUMERIC_FEATURES
 from honeyflow.schemas import CORPUS
 from honeyflow.session import run_dir, use_utc
-from honeyflow.sources.corpus import csv_to_parquet, read_labeled_csv, read_labeled_parquet
+from honeyflow.sources.corpus import (csv_line, csv_to_parquet, read_csv_rows, read_headers, read_labeled_csv,
+                                      read_labeled_parquet, relative_file)
 from honeyflow.sources.tables import Tables
+from honeyflow.sources.text_files import full_path, write_text_files
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -90,6 +93,24 @@ def convert_corpus_csv(spark: SparkSession, csv_root: str, out: str) -> DataFram
     return read_labeled_parquet(spark, out)
 
 
+def release_csv(spark: SparkSession, csv_root: str, out: str, schema: StructType = CORPUS) -> DataFrame:
+    """Write every CSV file under ``csv_root`` anew under ``out``, with pseudonyms for its addresses and without raw logs.
+
+    Files keep their relative paths, their columns in their order and their
+    lines in theirs. ``out`` must not exist, so no input is ever written over.
+    Returns the released rows as ``schema``, with ``source_file`` for the file's
+    relative path.
+    """
+    use_utc(spark)
+    headers = read_headers(spark, csv_root).checkpoint()
+    rows = read_csv_rows(spark, csv_root, headers=headers)
+    file = relative_file(F.col("path"), full_path(spark, csv_root)).alias("file")
+    lines = rows.select(file, "block", "row", csv_line(F.zip_with("names", "fields", privacy.released_field)).alias("line"))
+    first = headers.select(file, F.lit(-1).cast("long").alias("block"), F.lit(-1).cast("long").alias("row"), F.col("header").alias("line"))
+    write_text_files(first.unionByName(lines), out, ["block", "row"])
+    return read_labeled_csv(spark, out, schema, escape='"', file_col="source_file")
+
+
 def experiment_sets(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (task, class) of the standard experiment sets."""
     return prepare.experiment_sets(_corpus(spark, root))
