@@ -136,7 +136,7 @@ def store_labeling(spark: SparkSession, labeled: DataFrame, out: str, targets: D
         "*", labeling.tier_file(F.col("label")).alias("tier_file"),
         window_date(F.col("flow_file"), F.col("flow_start")).alias("date"),
     )
-    write_labeled(stored, f"{out}/labeled")
+    write_labeled(stored, f"{out}/labeled", targets)
     rows = read_labeled(spark, f"{out}/labeled")
     if targets is not None:
         rows = rows.join(F.broadcast(targets.select("flow_file")), "flow_file", "left_semi")
@@ -162,7 +162,7 @@ def window_labeling(spark: SparkSession, root: str, out: str | None = None,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Flagship job: label every flow of every finished window and store the dataset.
 
-    Stores ``labeled/`` (by date and window folder, tier as a column),
+    Stores ``labeled/`` (a versioned dataset by date, window and tier file),
     ``summary/`` (one row per window) and ``status/`` (windows marked
     labeled), and returns the stored labeled flows.
     """

@@ -74,9 +74,6 @@ LABELED_COLUMNS = [name for name, _ in LABELED_FIELDS]
 CORPUS = _schema(*(LABELED_FIELDS + (("date", S), ("source_file", S))))
 CORPUS_COLUMNS = CORPUS.fieldNames()
 
-# The stored labeled dataset: partitioned by date and window, tier kept as a column.
-STORED_LABELED = _schema(*(LABELED_FIELDS + (("tier_file", S), ("date", S))))
-
 SCORED_FLOWS = _schema(
     ("id", L), ("model", S), ("flow_file", S), ("flow_start", T), ("label", S), ("target", I),
     ("attack_type", S), ("mitre_technique", S), ("mitre_tactic", S), ("score", D),

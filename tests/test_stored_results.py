@@ -2,8 +2,11 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from honeyflow.operators import models
 from honeyflow.plans import labeling, reports, training
+from honeyflow.sources.corpus import read_labeled
 
 
 def _rows(df):
@@ -17,6 +20,20 @@ def test_reports_from_stored_labels(spark, small):
         assert _rows(job(spark, small, stored=out)) == _rows(job(spark, small))
 
 
+def test_relabeling_leaves_no_stale_tier(spark, small, tmp_path):
+    out = str(tmp_path / "labeling")
+    before = labeling.window_labeling(spark, small, out).checkpoint()
+    window = before.where("label = 'Attack_Verified'").first().flow_file
+    targets = spark.createDataFrame([(window,)], "flow_file string")
+    calm = before.where(F.col("flow_file") == window).withColumn("label", F.lit("Benign_Assumed"))
+    labeling.store_labeling(spark, calm, out, targets)
+    stored = read_labeled(spark, f"{out}/labeled")
+    assert {r.tier_file for r in stored.where(F.col("flow_file") == window).select("tier_file").distinct().collect()} == {"normal"}
+    assert _rows(stored.groupBy("flow_file").count()) == _rows(before.groupBy("flow_file").count())
+    folders = {p.parent.name for p in (tmp_path / "labeling" / "labeled" / "data").rglob("*.parquet")}
+    assert folders == {"tier_file=attacks", "tier_file=suspicious", "tier_file=normal"}
+
+
 def test_one_seed_gives_one_detector(spark, small):
     train, test = training.split_corpus(spark, small)
     scores = []
