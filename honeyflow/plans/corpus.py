@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from honeyflow.functions.ranking import dense_row_ids
-from honeyflow.operators import oversample, prepare, privacy, splits
+from honeyflow.operators import address_graph as graph
+from honeyflow.operators import audit, oversample, prepare, privacy, sequences, splits
 from honeyflow.operators.models import NUMERIC_FEATURES
 from honeyflow.schemas import CORPUS
 from honeyflow.session import run_dir, use_utc
@@ -150,3 +151,39 @@ def minority_oversample(spark: SparkSession, root: str, ratio: float = 1.0, seed
     train = splits.with_split(rows, splits.temporal_split(rows)).where(F.col("split") == "train").drop("split")
     cols = ["flow_file", "flow_start", "src_ip", "dst_ip", "dst_port", "protocol", *NUMERIC_FEATURES, "target"]
     return oversample.smote(train.select(*cols), NUMERIC_FEATURES, "target", ratio, seed)
+
+
+def address_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the corpus as a graph, ``edges/`` and ``nodes/``, without raw addresses; return the edges."""
+    out = out or run_dir(spark, "address-graph")
+    edges, nodes = graph.address_graph(_corpus(spark, root))
+    nodes.write.parquet(f"{out}/nodes")
+    edges.write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges")
+
+
+def corpus_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check the corpus against the labeling rules; return the violations per file and rule.
+
+    One pass stores every row below ``out``, those that break a rule with its
+    name in ``part=quarantine`` and the others in ``part=clean``.
+    """
+    out = out or run_dir(spark, "audit")
+    rows = audit.broken_rules(_corpus(spark, root))
+    part = F.when(F.size("broken") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    rows.withColumn("part", part).write.partitionBy("part").parquet(out)
+    return audit.count_violations(spark.read.parquet(out))
+
+
+def sequence_training_set(spark: SparkSession, root: str, max_len: int = 128, out: str | None = None) -> DataFrame:
+    """Each source's flows in time order, in chunks of at most ``max_len``, stored by split.
+
+    A flow's class is that of its tier file; windows keep to one split.
+    """
+    corpus, out = _corpus(spark, root), out or run_dir(spark, "sequences")
+    tier = prepare.tier_of(F.col("source_file"))
+    rows = corpus.withColumn("class", F.when(tier == "attacks", 2).when(tier == "suspicious", 1).when(tier == "normal", 0)).where("class is not null")
+    split = splits.with_split(rows, splits.temporal_split(prepare.binary_target(corpus)))
+    chunks = sequences.sequence_chunks(split, ["split", "src_ip"], max_len)
+    chunks.write.partitionBy("split").parquet(out)
+    return spark.read.schema(chunks.schema).parquet(out).select(*chunks.columns)
