@@ -1,86 +1,47 @@
 """Minority oversampling (SMOTE) for training rows.
 
-Each synthetic row lies on the segment between a minority row and a nearby
-minority row: ``x + u * (neighbor - x)`` with ``u`` uniform in [0, 1).
-Neighbors come from a locality-preserving sort instead of an all-pairs
-distance search: minority rows are sorted by their standardized, log-scaled,
-coarsely rounded features, and each row is paired with the next row of its
-sorted partition. Rows with equal rounded features sit next to each other, so
-the partner is a close row; the sort is a range-partitioned shuffle with a
-random tie-breaker, so one frequent feature vector is spread over many tasks
-instead of landing in one.
+Each synthetic row lies on the segment between a minority row and one of its
+nearest minority neighbours: ``x + u * (neighbour - x)`` with ``u`` uniform in
+[0, 1). Neighbours are the true ones among all distinct feature vectors, by
+standardized and log-scaled features, so a frequent vector is searched for once
+and never pairs with itself.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from honeyflow.functions.neighbours import nearest
 from honeyflow.operators.models import NUMERIC_FEATURES
 
 # Features that are counts or 0/1 flags: synthetic values are rounded back to integers.
 INTEGER_FEATURES = ("packets", "bytes", "flag_syn", "flag_ack", "flag_fin", "flag_rst", "flag_psh", "flag_urg")
 
 
-NEAR = 8  # rows on either side, in sorted order, among which a row's partner is sought
+def _finite(x: Column) -> Column:
+    return F.when(F.abs(x) < float("inf"), x)  # NaN counts as above infinity
 
 
-def _nearest(z: np.ndarray) -> np.ndarray:
-    """For each row of sorted ``z`` the closest of its ``NEAR`` neighbours on either side; a single row gets itself."""
-    n = len(z)
-    best, partner = np.full(n, np.inf), np.arange(n)
-    for step in range(1, min(NEAR, n - 1) + 1):
-        gap = np.square(z[step:] - z[:-step]).sum(axis=1)
-        for own, other in ((slice(None, n - step), slice(step, n)), (slice(step, n), slice(None, n - step))):
-            closer = gap < best[own]
-            partner[own] = np.where(closer, np.arange(n)[other], partner[own])
-            best[own] = np.where(closer, gap, best[own])
-    return partner
-
-
-def _partner_rows(features: list[str], seed: int, means: list[float], spreads: list[float]):
-    def run(batches):
-        from pyspark import TaskContext
-
-        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[features].to_numpy(dtype="float64")
-            n = len(pdf)
-            with np.errstate(invalid="ignore"):
-                z = (np.log1p(np.abs(x)) - means) / spreads
-            nxt = _nearest(np.nan_to_num(z, nan=0.0, posinf=0.0, neginf=0.0))
-            reps = pdf["_copies"].to_numpy(dtype="int64")
-            base = np.repeat(np.arange(n), reps)
-            if base.size == 0:
-                continue
-            u = rng.random(base.size)[:, None]
-            a, b = x[base], x[nxt[base]]
-            with np.errstate(invalid="ignore"):
-                step = a + u * (b - a)
-            # A missing or infinite value on either end has no segment: keep the row's own value.
-            synth = np.where(np.isfinite(a) & np.isfinite(b), step, a)
-            out = pdf.iloc[base].drop(columns=["_copies"]).reset_index(drop=True)
-            out[features] = pd.DataFrame(synth, columns=features)
-            yield out
-    return run
+def _scaled(minor: DataFrame, features: list[str]) -> Column:
+    """The point by which rows are compared; a missing or infinite value counts as the mean."""
+    logs = {c: F.log1p(F.abs(_finite(F.col(c).cast("double")))) for c in features}
+    stats = minor.agg(*[F.mean(x).alias(f"m_{c}") for c, x in logs.items()], *[F.stddev_pop(x).alias(f"s_{c}") for c, x in logs.items()]).first()
+    return F.array(*[F.coalesce((x - (stats[f"m_{c}"] or 0.0)) / (stats[f"s_{c}"] or 1.0), F.lit(0.0)) for c, x in logs.items()])
 
 
 def smote(train: DataFrame, features: tuple[str, ...] = NUMERIC_FEATURES, target_col: str = "target",
-          ratio: float = 1.0, seed: int = 42, partitions: int | None = None) -> DataFrame:
+          ratio: float = 1.0, seed: int = 42, neighbours: int = 5) -> DataFrame:
     """Training rows plus synthetic minority rows, with a ``synthetic`` flag.
 
     The minority class is the target value with the fewest rows. About
     ``ratio * majority - minority`` synthetic rows are added (each minority
     row yields the whole part of the needed multiple, plus one more with the
     fractional probability). Columns other than the features are copied from
-    the row being interpolated. Only call this on training rows: test rows
-    must stay real.
+    the row being interpolated, and so is a feature that is missing or infinite
+    on either end. Only call this on training rows: test rows must stay real.
     """
     counts = {r[0]: r[1] for r in train.groupBy(target_col).count().collect() if r[0] is not None}
     rows = train.withColumn("synthetic", F.lit(False))
@@ -91,24 +52,23 @@ def smote(train: DataFrame, features: tuple[str, ...] = NUMERIC_FEATURES, target
     need = max(0, int(round(ratio * n_max)) - n_min)
     if need == 0:
         return rows
-    per_row = need / n_min
-    whole, frac = math.floor(per_row), per_row - math.floor(per_row)
+    whole, frac = math.floor(need / n_min), need / n_min - math.floor(need / n_min)
     feats = list(features)
-    minor = train.where(F.col(target_col) == F.lit(minority)).select(
-        *[F.col(c).cast("double").alias(c) if c in feats else F.col(c) for c in train.columns])
-    finite = {c: F.when(F.abs(F.col(c)) < float("inf"), F.log1p(F.abs(F.col(c)))) for c in feats}  # NaN counts as above infinity
-    stats = minor.agg(*[F.mean(x).alias(f"m_{c}") for c, x in finite.items()],
-                      *[F.stddev_pop(x).alias(f"s_{c}") for c, x in finite.items()]).first()
-    means, spreads = [stats[f"m_{c}"] or 0.0 for c in feats], [stats[f"s_{c}"] or 1.0 for c in feats]
-    keys = [F.round((finite[c] - mean) / spread, 1).alias(f"_k_{c}") for c, mean, spread in zip(feats, means, spreads, strict=True)]
-    copies = (F.lit(whole) + F.when(F.rand(seed) < F.lit(frac), 1).otherwise(0)).cast("int").alias("_copies")
-    keyed = minor.select("*", *keys, F.rand(seed + 1).alias("_tie"), copies)
-    key_cols = [f"_k_{c}" for c in feats] + ["_tie"]
-    sorted_rows = keyed.repartitionByRange(*([partitions] if partitions else []), *key_cols).sortWithinPartitions(*key_cols).drop(*key_cols)
-    synth = sorted_rows.mapInPandas(_partner_rows(feats, seed, means, spreads), schema=minor.schema)
-    cast_back = [
-        (F.round(F.col(c)).cast(train.schema[c].dataType) if c in INTEGER_FEATURES else F.col(c).cast(train.schema[c].dataType)).alias(c)
-        if c in feats else F.col(c)
-        for c in train.columns
-    ]
-    return rows.unionByName(synth.select(*cast_back).withColumn("synthetic", F.lit(True)))
+    minor = train.where(F.col(target_col) == F.lit(minority))
+    minor = minor.withColumn("_own", F.array(*[F.col(c).cast("double") for c in feats])).withColumn("_id", F.xxhash64("_own"))
+    vectors = minor.withColumn("_point", _scaled(minor, feats)).groupBy(F.col("_id").alias("id")).agg(
+        F.first("_own").alias("_other"), F.first("_point").alias("point")).checkpoint()
+    near = nearest(vectors, vectors.withColumn("copies", F.lit(1)), neighbours + 1)
+    partners = near.select(F.col("id").alias("_id"), F.slice(F.filter(F.transform("neighbours", lambda x: x.ref), lambda ref: ref != F.col("id")), 1, neighbours).alias("_partners"))
+
+    copies = (F.lit(whole) + F.when(F.rand(seed) < F.lit(frac), 1).otherwise(0)).cast("int")
+    drawn = (minor.withColumn("_nr", F.explode(F.array_repeat(F.lit(0), copies))).withColumns({"_u": F.rand(seed + 1), "_draw": F.rand(seed + 2)})
+             .join(partners, "_id", "left").withColumn("_partner", F.get("_partners", F.floor(F.col("_draw") * F.size("_partners")).cast("int")))
+             .join(vectors.select(F.col("id").alias("_partner"), "_other"), "_partner", "left"))
+
+    def between(i: int, name: str) -> Column:
+        own, other = F.col("_own")[i], F.get("_other", F.lit(i))
+        value = F.coalesce(_finite(own) + F.col("_u") * (_finite(other) - _finite(own)), own)
+        return (F.round(value) if name in INTEGER_FEATURES else value).cast(train.schema[name].dataType).alias(name)
+    synthetic = drawn.select(*[between(feats.index(c), c) if c in feats else F.col(c) for c in train.columns], F.lit(True).alias("synthetic"))
+    return rows.unionByName(synthetic)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from honeyflow.functions.ranking import dense_row_ids
 from honeyflow.operators import address_graph as graph
-from honeyflow.operators import audit, oversample, prepare, privacy, sequences, splits
+from honeyflow.operators import audit, oversample, prepare, privacy, sequences, splits, triage
 from honeyflow.operators.models import NUMERIC_FEATURES
 from honeyflow.schemas import CORPUS
 from honeyflow.session import run_dir, use_utc
@@ -187,3 +187,9 @@ def sequence_training_set(spark: SparkSession, root: str, max_len: int = 128, ou
     chunks = sequences.sequence_chunks(split, ["split", "src_ip"], max_len)
     chunks.write.partitionBy("split").parquet(out)
     return spark.read.schema(chunks.schema).parquet(out).select(*chunks.columns)
+
+
+def unverified_triage(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Each unverified flow with its distance to the most similar verified attacks and benign flows."""
+    keys = ["flow_file", "flow_start", "src_ip", "src_port", "dst_ip", "dst_port"]
+    return triage.triage_unverified(_corpus(spark, root), k).select(*keys, "attack_distance", "benign_distance", "looks_like")

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from honeyflow.operators.oversample import smote
@@ -30,3 +31,20 @@ def test_smote_counts_and_bounds(spark):
     assert lo <= bounds[0] and bounds[1] <= hi
     assert 10 <= bounds[2] and bounds[3] <= 20
     assert synth.where(F.isnan("bytes") | F.isnan("duration_s")).count() == 0
+
+
+def test_partners_are_true_neighbours(spark):
+    rng = np.random.default_rng(1)
+    x = rng.lognormal(3, 1, (300, 3))
+    rows = [(i, 1, *map(float, v)) for i, v in enumerate(x)] + [(1000 + i, 0, 1.0, 1.0, 1.0) for i in range(900)]
+    df = spark.createDataFrame(rows, "nr long, target int, a double, b double, c double")
+    z = np.log1p(x)
+    z = (z - z.mean(axis=0)) / z.std(axis=0)
+    near = np.argsort(np.square(z[:, None] - z).sum(2), axis=1)[:, 1:6]
+    made = smote(df, features=("a", "b", "c")).where("synthetic").collect()
+    assert len(made) == 600
+    for r in made:
+        step, ways = np.array(r[2:5]) - x[r.nr], x[near[r.nr]] - x[r.nr]
+        share = ways @ step / np.square(ways).sum(axis=1)
+        on_the_way = np.isclose(share[:, None] * ways, step, atol=1e-9).all(axis=1)
+        assert (on_the_way & (share > -1e-9) & (share < 1 + 1e-9)).any()
