@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeyflow.functions.features import with_flow_features
+from honeyflow.functions.joins import bounded_broadcast
 from honeyflow.functions.ranking import dense_row_ids, occurrence_key
-from honeyflow.operators import evaluate, models, prepare, splits
+from honeyflow.operators import evaluate, models, prepare, splits, windows
 from honeyflow.operators.labeling import BENIGN_LABELS
 from honeyflow.plans.common import Evidence
 from honeyflow.plans.labeling import labeled_flows
@@ -34,7 +35,7 @@ def in_fixed_order(train: DataFrame) -> DataFrame:
     Trees sample rows by their place in a partition, so one seed gives one
     model only if rows always take the same places.
     """
-    cols = list(dict.fromkeys([*FLOW_COLUMNS, *models.NUMERIC_FEATURES, *models.CATEGORICAL_FEATURES, "target"]))
+    cols = list(dict.fromkeys([*FLOW_COLUMNS, *models.NUMERIC_FEATURES, *models.CATEGORICAL_FEATURES, "flow_duration_class", "target"]))
     parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return train.select(*cols).repartition(parts, *cols).sortWithinPartitions(*cols).checkpoint()
 
@@ -102,8 +103,8 @@ def multiclass_train(spark: SparkSession, root: str, task: str = "attack_categor
     """Train a forest for attack type, category or threat level; predict the test windows' classes."""
     use_utc(spark)
     corpus = Tables(spark, root).labeled_flows
-    windows = splits.temporal_split(prepare.binary_target(corpus))
-    rows = splits.with_split(prepare.experiment_set(corpus, task), windows)
+    split = splits.temporal_split(prepare.binary_target(corpus))
+    rows = splits.with_split(prepare.experiment_set(corpus, task), split)
     train = rows.where(F.col("split") == "train").checkpoint(eager=True)
     test = rows.where(F.col("split") == "test")
     model = models.train_multiclass(train)
@@ -114,11 +115,11 @@ def tier_tactic_confusion(spark: SparkSession, root: str, num_trees: int = 200)
     """Which tiers, and which tactics of attacks, a forest confuses on the test windows: rows per actual and predicted class."""
     use_utc(spark)
     corpus = Tables(spark, root).labeled_flows
-    windows = splits.temporal_split(prepare.binary_target(corpus))
+    split = splits.temporal_split(prepare.binary_target(corpus))
     tier = prepare.tier_of(F.col("source_file"))
     counts = None
     for task, name in (("tier", tier), ("tactic", F.when(tier == "attacks", F.col("mitre_tactic")))):
-        rows = splits.with_split(corpus.withColumn("class", name).where("class is not null"), windows)
+        rows = splits.with_split(corpus.withColumn("class", name).where("class is not null"), split)
         model = models.train_multiclass(rows.where("split = 'train'").checkpoint(), num_trees=num_trees)
         one = (model.transform(rows.where("split = 'test'")).groupBy(F.lit(task).alias("task"), F.col("class").alias("actual"), "predicted")
                .agg(F.count(F.lit(1)).alias("rows")))
@@ -187,3 +188,71 @@ def prevalence_restore(spark: SparkSession, root: str, ratio: int = 500, seed: i
     drawn = ranked.where(F.col("_draw") <= needed)
     added = drawn.select(*keys, F.lit(0).alias("target"), F.lit(True).alias("added"))
     return held.unionByName(added)
+
+
+def _quality(scored: DataFrame, group: str) -> DataFrame:
+    """Rows, attack rows and all quality measures of ``scored`` (``score``, ``target``) per ``group``, at probability 0.5."""
+    at_half = evaluate.threshold_metrics(scored, (0.5,), group)
+    counts = at_half.select("*", (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("test_rows"), (F.col("tp") + F.col("fn")).alias("attack_rows"))
+    return counts.join(evaluate.ranking_metrics(scored, group).select(group, "auc_roc", "auc_pr"), group)
+
+
+def feature_set_comparison(spark: SparkSession, root: str, num_trees: int = 200) -> DataFrame:
+    """Train the forest on each published feature set and compare the quality on the test windows."""
+    train, test = split_corpus(spark, root)
+    train, scored = in_fixed_order(train), None
+    for name, columns in models.FEATURE_SETS.items():
+        model, _ = models.train_binary(train, models.random_forest(num_trees), features=name)
+        one = models.score(model, test, ["target"]).select(
+            F.lit(name).alias("feature_set"), F.lit(sum(map(len, columns))).alias("inputs"), "target", F.col("probability").alias("score"))
+        scored = one if scored is None else scored.unionByName(one)
+    scored = scored.checkpoint()
+    inputs = scored.groupBy("feature_set").agg(F.first("inputs").alias("inputs"))
+    return _quality(scored, "feature_set").join(inputs, "feature_set").select(
+        "feature_set", "inputs", "test_rows", "attack_rows", "precision", "recall", "f1", "mcc", "fpr", "auc_roc", "auc_pr")
+
+
+def novel_attacker_recall(spark: SparkSession, root: str, num_trees: int = 200) -> DataFrame:
+    """Recall on the attacks of the test windows, apart for sources and ports that attacked in training windows too."""
+    train, test = split_corpus(spark, root)
+    model, _ = models.train_binary(in_fixed_order(train), models.random_forest(num_trees))
+    found = models.score(model, test.where("target = 1"), ["src_ip", "dst_port"])
+    for column, known in (("src_ip", "known_source"), ("dst_port", "known_port")):
+        seen = train.where("target = 1").select(column).distinct().withColumn(known, F.lit(True))
+        found = found.join(bounded_broadcast(seen), column, "left")
+    known = [F.coalesce(c, F.lit(False)).alias(c) for c in ("known_source", "known_port")]
+    return found.groupBy(*known).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("src_ip").alias("sources"), F.count_if(F.col("prediction") == 1).alias("detected"),
+        (F.count_if(F.col("prediction") == 1) / F.count(F.lit(1))).alias("recall"))
+
+
+def rolling_training(spark: SparkSession, root: str, period_days: int = 10, out: str | None = None, num_trees: int = 200) -> DataFrame:
+    """Train the forest on each period of the corpus and test it on every later one; save each model below ``out``.
+
+    A window belongs to the period of the day in its name. Periods without rows
+    of both targets train no model.
+    """
+    use_utc(spark)
+    out = out or run_dir(spark, "rolling")
+    rows = prepare.binary_target(Tables(spark, root).labeled_flows).withColumn("day", F.to_date(windows.name_time(F.col("flow_file")))).where("day is not null")
+    first = rows.agg(F.min("day")).first()[0]
+    rows = rows.withColumn("period", F.floor(F.datediff("day", F.lit(first)) / period_days).cast("int"))
+    sizes = rows.groupBy("period").agg(F.countDistinct("flow_file").alias("windows"), F.count(F.lit(1)).alias("rows"), F.countDistinct("target").alias("targets")).checkpoint()
+    periods = sizes.orderBy("period").collect()  # one row per period
+    scored = None
+    for p in periods[:-1]:
+        if p.targets < 2:
+            continue
+        model, _ = models.train_binary(in_fixed_order(rows.where(F.col("period") == p.period)), models.random_forest(num_trees))
+        model = models.save_and_reload(model, f"{out}/period-{p.period}")
+        one = models.score(model, rows.where(F.col("period") > p.period), ["period", "target"]).select(
+            F.struct(F.lit(p.period).alias("train_period"), F.col("period").alias("test_period")).alias("pair"), "target", F.col("probability").alias("score"))
+        scored = one if scored is None else scored.unionByName(one)
+    if scored is None:
+        raise ValueError("no period with rows of both targets comes before another period")
+    tested = _quality(scored.checkpoint(), "pair").select("pair.*", *[c for c in ("test_rows", "attack_rows", "precision", "recall", "f1", "mcc", "fpr", "auc_roc")])
+    for kind in ("train", "test"):
+        own = sizes.select(F.col("period").alias(f"{kind}_period"), F.col("windows").alias(f"{kind}_windows"), *[F.col("rows").alias("train_rows")] * (kind == "train"))
+        tested = tested.join(F.broadcast(own), f"{kind}_period")
+    return tested.select("train_period", "test_period", "train_windows", "test_windows", "train_rows", "test_rows", "attack_rows",
+                         "precision", "recall", "f1", "mcc", "fpr", "auc_roc")
