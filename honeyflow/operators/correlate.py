@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from honeyflow.functions.ip import in_any_prefix
@@ -57,8 +57,7 @@ def match_hits_to_windows(hits: DataFrame, windows: DataFrame, slack_s: int = 30
 def window_attackers(matched_hits: DataFrame) -> DataFrame:
     """Per window and attacking source: hit count, sorted port and attack-type sets, first and last hit.
 
-    The sets are bounded (at most 65,536 ports), and they are never attached
-    to flows: correlation joins on distinct key rows instead.
+    The sets are bounded (at most 65,536 ports).
     """
     return matched_hits.groupBy("flow_file", "src_ip").agg(
         F.count(F.lit(1)).alias("hits"),
@@ -74,9 +73,21 @@ def attacker_pairs(matched_hits: DataFrame) -> DataFrame:
     return matched_hits.select("flow_file", "src_ip").distinct()
 
 
-def hit_port_triples(matched_hits: DataFrame) -> DataFrame:
-    """Distinct (flow_file, src_ip, dst_port) of matched hits."""
-    return matched_hits.select("flow_file", "src_ip", "dst_port").distinct()
+def attacked_ports(matched_hits: DataFrame) -> DataFrame:
+    """Per (flow_file, src_ip) of matched hits the ports that were hit, as ``hit_ports`` for ``port_was_hit``.
+
+    Ports lie in slots by their remainder, about 64 in each, so one lookup is
+    short even for a source that tried them all.
+    """
+    sets = matched_hits.groupBy("flow_file", "src_ip").agg(F.collect_set("dst_port").alias("ports"))  # at most 65,536
+    slots = F.greatest(F.ceil(F.size("ports") / 64), F.lit(1)).cast("int")
+    dealt = F.transform(F.sequence(F.lit(0), slots - 1), lambda i: F.filter("ports", lambda port: port % slots == i))
+    return sets.select("flow_file", "src_ip", dealt.alias("hit_ports"))
+
+
+def port_was_hit(port: Column) -> Column:
+    """Whether ``port`` is one of the row's ``hit_ports``; false if it has none."""
+    return F.coalesce(F.array_contains(F.get("hit_ports", port % F.size("hit_ports")), port), F.lit(False))
 
 
 def attacker_flows(flows: DataFrame, attackers: DataFrame) -> DataFrame:
@@ -92,15 +103,12 @@ def non_attacker_flows(flows: DataFrame, attackers: DataFrame) -> DataFrame:
 def port_match_tiers(flows: DataFrame, matched_hits: DataFrame) -> DataFrame:
     """Attackers' flows with ``tier``: ``verified`` when the attacker hit that port in the window.
 
-    Two joins on reduced key tables: a semi join to distinct attacker pairs and
-    a left join to distinct (window, source, port) triples, so repeated hits
-    never multiply flows. Protocol and destination address play no part.
+    One join with one row per window and attacker, so repeated hits never
+    multiply flows. Protocol and destination address play no part.
     """
-    triples = hit_port_triples(matched_hits).withColumn("_hit_port", F.lit(True))
-    attacked = attacker_flows(flows, attacker_pairs(matched_hits))
-    joined = attacked.join(triples, ["flow_file", "src_ip", "dst_port"], "left")
-    tier = F.when(F.col("_hit_port"), F.lit("verified")).otherwise(F.lit("associated"))
-    return joined.withColumn("tier", tier).drop("_hit_port")
+    joined = flows.join(attacked_ports(matched_hits), ["flow_file", "src_ip"])
+    tier = F.when(port_was_hit(F.col("dst_port")), F.lit("verified")).otherwise(F.lit("associated"))
+    return joined.select(*flows.columns, tier.alias("tier"))
 
 
 def decoy_destination_flows(flows: DataFrame, matched_hits: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from honeyflow.functions.features import feature_columns
 from honeyflow.functions.ranking import occurrence_key, top_n_per_group
 from honeyflow.operators.behavior import flag_array, single_packet_tcp, syn_only
-from honeyflow.operators.correlate import attacker_pairs, hit_port_triples, non_attacker_flows, port_match_tiers
+from honeyflow.operators.correlate import attacked_ports, attacker_pairs, non_attacker_flows, port_match_tiers, port_was_hit
 from honeyflow.operators.enrich import intel_by_ip, intel_flag, match_safe_destinations
 from honeyflow.operators.taxonomy import BENIGN_CLASS, CLASS_COLUMNS, classify_attack
 from honeyflow.rules import DEFAULT_RULES, Rules
@@ -35,10 +35,10 @@ def source_profile(flows: DataFrame, matched_hits: DataFrame, intel: DataFrame,
         F.countDistinct("dst_ip").alias("n_hosts"),
     )
     reduced = intel_by_ip(intel).withColumnRenamed("ip", "src_ip")
-    attackers = attacker_pairs(matched_hits).withColumn("is_attacker", F.lit(True))
+    attackers = attacked_ports(matched_hits)
     profile = pairs.join(reduced, "src_ip", "left").join(attackers, ["flow_file", "src_ip"], "left")
     evidence = (
-        F.col("is_attacker").isNotNull()
+        F.col("hit_ports").isNotNull()
         | (F.col("n_ports") >= rules.min_ports)
         | (F.col("n_hosts") >= rules.min_hosts)
         | F.col("threat_intel_score").isNotNull()
@@ -62,23 +62,18 @@ def label_flows(flows: DataFrame, matched_hits: DataFrame, intel: DataFrame, saf
                 taxonomy: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Label every flow: one 34-column row per input row (repeats kept).
 
-    Plan: flows are joined once to the per-(window, source) evidence profile
-    and once to the distinct (window, source, port) hit triples; both tables
-    are small next to the flows, so adaptive execution broadcasts them, and a
-    sort-merge fallback splits skewed keys. Taxonomy is a checked broadcast
-    and the safe list an inline expression. Features, tags and the label are
-    projections in the same codegen stage.
+    Plan: flows are joined once, to the per-(window, source) evidence profile,
+    which holds the ports that the source hit. It is small next to the flows, so
+    adaptive execution broadcasts it; otherwise flows are shuffled once, and
+    skewed keys are split. Taxonomy is a checked broadcast and the safe list an
+    inline expression. Features, tags and the label are projections in the same
+    codegen stage.
     """
     profile = source_profile(flows, matched_hits, intel, rules)
-    triples = hit_port_triples(matched_hits).withColumn("_port_hit", F.lit(True))
-    joined = (
-        flows.join(profile, ["flow_file", "src_ip"], "left")
-        .join(triples, ["flow_file", "src_ip", "dst_port"], "left")
-    )
-    joined = match_safe_destinations(joined, safe)
+    joined = match_safe_destinations(flows.join(profile, ["flow_file", "src_ip"], "left"), safe)
 
-    port_hit = F.coalesce(F.col("_port_hit"), F.lit(False))
-    attacker = F.coalesce(F.col("is_attacker"), F.lit(False))
+    port_hit = port_was_hit(F.col("dst_port"))
+    attacker = F.col("hit_ports").isNotNull()
     flagged = intel_flag(F.col("threat_intel_score"), rules.min_score)
     tags = flag_array(
         single_packet_tcp(F.col("protocol"), F.col("packets")), syn_only(F.col("tcp_flags")),
