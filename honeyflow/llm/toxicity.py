@@ -1,10 +1,12 @@
-"""Toxicity scores from class-conditional Kneser-Ney models over letters.
+"""Toxicity scores from class-conditional Kneser-Ney models over the letters of words.
 
-Two models, one of toxic and one of ordinary text, give each word a likelihood
-from its letters. The two highest orders are counted per class; the lower
-orders are counted over the whole corpus and shared by both models, so an
-expression that neither class has shown speaks for neither of them, while an
-inflected form of a toxic stem is still recognised.
+Two models, one of toxic and one of ordinary text, predict each letter of a word
+from those before it. Long contexts are counted per class. Below them, both back
+off to the same model, counted over the whole corpus: a letter's probability
+after a short context grows with the number of different expressions that it
+completes, not with how often they occur. An expression that neither class has
+shown thus speaks for neither of them, while an inflected form of a toxic stem
+is still recognised.
 
 A document is compared in two ways: by the difference of its log-likelihoods
 per letter, and by a mixture that expects a toxic document to hold a few toxic
@@ -14,6 +16,8 @@ models did not see turns both into a score from 0 to 1.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,79 +25,159 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from honeyflow.llm.text import as_bytes, remainder
+from honeyflow.llm.prefix_trie import scatter
+from honeyflow.llm.text import remainder
 from honeyflow.sources.tables import read_table
 
-ORDER = 4  # letters in the longest n-gram
-SHARED_ORDERS = 2  # orders up to this one are counted over both classes and all other text
-DISCOUNT = 0.8
+ORDER = 8  # letters in the longest n-gram
+SHARED = 2  # n-grams up to this length are counted over all text, longer ones per class
+DISCOUNT = 0.8  # of each count in the shared model
+CLASS_DISCOUNT = 1.2  # of each count of a class, so that what was seen once leaves all to shorter contexts
 TOXIC_WORDS = 0.003  # expected share of toxic words in a toxic document
 MAX_LABELLED = 60_000  # labelled documents that the models are fitted on
-PIECE = 1 << 22  # bytes looked at together; a word longer than this is cut
+HELD = 300_000  # distinct words that a task holds at a time
 
-SYMBOLS = 32  # 0: any separator, 1-26: letters, 27-31: bytes of other alphabets
-GRAMS = SYMBOLS**ORDER
-_SYMBOL = np.zeros(256, np.uint8)
-_SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[128:] = 27 + np.arange(128) % 5
+_LETTERS = re.compile(r"[^\W\d_]+")
+_START, _END = "\x01", "\x02"
+_GRAMS = "size int, gram long, context long, suffix long, first boolean, ordinary long, toxic long, every long"
 
 
-def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram codes of every letter and word end in ``data``, and where words start among them.
+def grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the ``k`` symbols up to each place of all ``words``, for ``k`` from 0 to ``ORDER``, and the places' numbers.
 
-    ``data`` must end with a separator. A code never reaches back over a word's start.
+    A word begins with a start symbol, number 0, and ends with an end symbol. A
+    hash holds only if the place's number is at least ``k - 1``. The hash of an
+    n-gram's context is that of ``k - 1`` at the place before.
     """
-    now = _SYMBOL[data].astype(np.int32)
-    code = now.copy()
-    back = now
-    for j in range(1, ORDER):
-        back = np.concatenate([np.zeros(1, np.int32), back[:-1]])
-        if j > 1:
-            back = back * (last != 0)
-        code += back << (5 * j)
-        last = back
-    before = np.concatenate([np.zeros(1, np.int32), now[:-1]])
-    used = (now != 0) | (before != 0)
-    return code[used], np.flatnonzero((before == 0)[used])
-
-
-def _pieces(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text in pieces of bounded length that end with a separator."""
-    for i, text in enumerate(texts):
-        data = np.frombuffer(text, np.uint8)
-        while len(data) > PIECE:
-            ends = np.flatnonzero(_SYMBOL[data[:PIECE]] == 0)
-            cut = int(ends[-1]) + 1 if len(ends) else PIECE
-            yield i, np.append(data[:cut], np.uint8(32))
-            data = data[cut:]
-        yield i, np.append(data, np.uint8(32))
+    codes = np.frombuffer("".join(f"{_START}{w}{_END}" for w in words).encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    starts = np.flatnonzero(codes == 1)
+    place = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
+    out = [np.zeros(len(codes), np.uint64)]
+    for _ in range(ORDER):
+        out.append(scatter(np.concatenate([out[-1][:1], out[-1][:-1]]) + codes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)))
+    return out, place
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((3, GRAMS), np.int64)
+    """N-grams of all words with how often each class has them; the longer ones only of labelled documents."""
+    held = (Counter(), Counter(), Counter())
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        words = list(held[0].keys() | held[1].keys() | held[2].keys())
+        times = np.array([[own[w] for own in held] for w in words], np.int64).reshape(-1, 3)
+        for own in held:
+            own.clear()
+        if not words:
+            return
+        hashes, place = grams(words)
+        of_word = np.cumsum(place == 0) - 1
+        for k in range(1, ORDER + 1):
+            at = np.flatnonzero((place >= max(k - 1, 1)) & ((k <= SHARED + 1) | (times[of_word, :2].sum(axis=1) > 0)))
+            distinct, one, where = np.unique(hashes[k][at], return_index=True, return_inverse=True)
+            sums = np.zeros((3, len(distinct)), np.int64)
+            for kind in range(3):
+                np.add.at(sums[kind], where, times[of_word[at], kind])
+            one = at[one]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(one), k, np.int32)), *[pa.array(x.view(np.int64)) for x in (distinct, hashes[k - 1][one - 1], hashes[k - 1][one])],
+                 pa.array(place[one] == k - 1), pa.array(sums[0]), pa.array(sums[1]), pa.array(sums.sum(axis=0))],
+                ["size", "gram", "context", "suffix", "first", "ordinary", "toxic", "every"])
+
     for batch in batches:
-        kinds = batch.column("toxic").to_pylist()
-        for i, data in _pieces(as_bytes(batch.column("text"))):
-            codes, _ = _grams(data)
-            kind = 2 if kinds[i] is None else kinds[i]
-            if len(codes) > GRAMS // 16:
-                total[kind] += np.bincount(codes, minlength=GRAMS)
-            else:
-                np.add.at(total[kind], codes, 1)
-    seen = np.flatnonzero(total.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *total[:, seen])], ["gram", "ordinary", "toxic", "other"])
-
-
-def _conditional(own: np.ndarray, everything: np.ndarray) -> np.ndarray:
-    """Interpolated Kneser-Ney probability of each n-gram's last symbol after the others."""
-    p = np.full(1, 1 / SYMBOLS)
-    for k in range(1, ORDER + 1):
-        counts = (everything if k <= SHARED_ORDERS else own).reshape(-1, SYMBOLS**k).sum(axis=0).reshape(-1, SYMBOLS)
-        lower = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS, 1)) if k > 1 else np.full((1, SYMBOLS), p[0])
-        n = counts.sum(axis=1, keepdims=True)
-        held_back = np.minimum(counts, DISCOUNT).sum(axis=1, keepdims=True)
-        p = np.where(n > 0, (np.maximum(counts - DISCOUNT, 0) + held_back * lower) / np.maximum(n, 1), lower).ravel()
-    return p
+        for kind, text in zip(batch.column("toxic").to_pylist(), batch.column("text"), strict=True):
+            held[2 if kind is None else kind].update(_LETTERS.findall((text.as_py() or "").lower()))
+            if len(held[0]) + len(held[1]) + len(held[2]) > HELD:
+                yield from flush()
+    yield from flush()
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` is in the sorted ``keys``, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def kneser_ney(n: np.ndarray, context: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Interpolated probabilities of n-grams seen ``n`` times, and what their contexts leave for the ``lower`` ones."""
+    _, where = np.unique(context, return_inverse=True)
+    total, taken = np.bincount(where, n)[where], np.bincount(where, np.minimum(n, CLASS_DISCOUNT))[where]
+    rest = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
+    return np.where(total > 0, np.maximum(n - CLASS_DISCOUNT, 0) / np.maximum(total, 1), 0.0) + rest * lower, rest
+
+
+class Ratios:
+    """How much likelier each letter of a word is in toxic than in ordinary text, as logarithms."""
+
+    def __init__(self, shared: dict[str, np.ndarray], own: dict[int, dict[str, np.ndarray]]):
+        """``shared`` has ``gram`` and ``p`` of the longest n-grams counted over all text; ``own`` the class counts of longer ones, by size."""
+        self.tables = {}
+        order = np.argsort(shared["gram"])
+        below, p = shared["gram"][order], [shared["p"][order]] * 2
+        for k in range(SHARED + 1, ORDER + 1):
+            t = own[k]
+            order = np.argsort(t["gram"])
+            t = {name: values[order] for name, values in t.items()}
+            suffix = _find(below, t["suffix"])
+            found, rest = [], []
+            for side, name in enumerate(("toxic", "ordinary")):
+                n = t[name]
+                if k < ORDER:  # different letters before it, unless it begins a word
+                    longer = own[k + 1]
+                    before = np.bincount(_find(t["gram"], longer["suffix"][longer[name] > 0]) + 1, minlength=len(n) + 1)[1:]
+                    n = np.where(t["first"], n, before)
+                lower = np.where(suffix >= 0, p[side][suffix] if len(below) else 0, 1e-9)
+                one, left = kneser_ney(n, t["context"], lower)
+                found.append(one)
+                rest.append(left)
+            contexts, one = np.unique(t["context"], return_index=True)
+            self.tables[k] = (t["gram"], np.log(found[0] / found[1]), contexts, np.log(rest[0] / rest[1])[one])
+            below, p = t["gram"], found
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """The sum over each word's letters."""
+        hashes, place = grams(words)
+        each, todo = np.zeros(len(place)), np.flatnonzero(place > 0)
+        for k in range(ORDER, SHARED, -1):
+            keys, ratio, contexts, rest = self.tables[k]
+            long = place[todo] >= k - 1
+            own = todo[long]
+            at = _find(keys, hashes[k][own].view(np.int64))
+            each[own[at >= 0]] += ratio[at[at >= 0]]
+            missing = own[at < 0]
+            before = _find(contexts, hashes[k - 1][missing - 1].view(np.int64))
+            each[missing[before >= 0]] += rest[before[before >= 0]]
+            todo = np.concatenate([todo[~long], missing])
+        return np.add.reduceat(each, np.flatnonzero(place == 0)) if len(each) else each
+
+
+def _fit(counted: DataFrame) -> Ratios | None:
+    """The models from the corpus' n-gram counts. Only n-grams of labelled documents, a bounded number, reach the driver."""
+    counted = counted.groupBy("size", "gram").agg(*[F.first(c).alias(c) for c in ("context", "suffix", "first")],
+                                                  *[F.sum(c).alias(c) for c in ("ordinary", "toxic", "every")]).checkpoint()
+    completed = counted.where(F.col("size") <= SHARED + 1).groupBy((F.col("size") - 1).alias("size"), F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("before"))
+    n = F.when(F.col("first"), F.col("every")).otherwise(F.coalesce("before", F.lit(0)))
+    short = counted.where(F.col("size") <= SHARED).join(completed, ["size", "gram"], "left").withColumn("n", n)
+    contexts = short.groupBy("size", "context").agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
+    known = (F.col("ordinary") + F.col("toxic")) > 0
+    short = short.where(known).join(contexts, ["size", "context"]).toArrow()
+    short = {name: short.column(name).to_numpy() for name in ("size", "gram", "suffix", "n", "total", "kinds")}
+    long = counted.where((F.col("size") > SHARED) & known).drop("every").toArrow()
+    long = {name: long.column(name).to_numpy() for name in long.column_names}
+    if not (long.get("toxic", np.zeros(0)).any() and long["ordinary"].any()):
+        return None
+    grams_below, p = np.zeros(1, np.int64), np.full(1, 1e-4)  # any symbol at all
+    for k in range(1, SHARED + 1):
+        t = {name: values[short["size"] == k] for name, values in short.items()}
+        order = np.argsort(t["gram"])
+        t = {name: values[order] for name, values in t.items()}
+        at = _find(grams_below, t["suffix"])
+        total = np.maximum(t["total"], 1)
+        p = np.maximum(t["n"] - DISCOUNT, 0) / total + DISCOUNT * t["kinds"] / total * np.where(at >= 0, p[at], 1e-9)
+        grams_below = t["gram"]
+    own = {k: {name: values[long["size"] == k] for name, values in long.items()} for k in range(SHARED + 1, ORDER + 1)}
+    return Ratios({"gram": grams_below, "p": p}, own)
 
 
 def _labelled(labels: DataFrame, folds: list[int]) -> DataFrame:
@@ -103,16 +187,26 @@ def _labelled(labels: DataFrame, folds: list[int]) -> DataFrame:
     return F.broadcast(chosen)
 
 
-def _features(ratio: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Per text: log-likelihood ratio per letter, and that of the mixture of words."""
-    sums = np.zeros((3, len(texts)))
-    for i, data in _pieces(texts):
-        codes, starts = _grams(data)
-        if len(codes):
-            each = ratio[codes]
-            words = np.add.reduceat(each, starts, dtype=np.float64)
-            sums[:, i] += each.sum(dtype=np.float64), len(codes), np.log1p(TOXIC_WORDS * np.expm1(np.clip(words, -20, 20))).sum()
-    return np.column_stack([20 * sums[0] / (sums[1] + 20), np.clip(sums[2], -10, 10)])
+class Measure:
+    """Two measures per text: the log-likelihood ratio per letter, and that of the mixture of words."""
+
+    def __init__(self, ratios: Ratios | None):
+        self.ratios, self.known = ratios, {}
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        out = np.zeros((len(texts), 2))
+        for i, text in enumerate(texts):
+            words = _LETTERS.findall((text.as_py() or "").lower())
+            if not words or self.ratios is None:
+                continue
+            if len(self.known) > HELD:
+                self.known.clear()
+            if new := list(set(words).difference(self.known)):
+                self.known.update(zip(new, self.ratios.words(new).tolist(), strict=True))
+            each = np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
+            mixture = np.log1p(TOXIC_WORDS * np.expm1(np.clip(each, -20, 20))).sum()
+            out[i] = 20 * each.sum() / (sum(map(len, words)) + 20), np.clip(mixture, -10, 10)
+        return out
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -142,19 +236,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     toxic or without ordinary labels every text gets that score. Existing
     columns named ``score`` or ``predicted`` are replaced; other columns pass.
     """
-    counted = (documents.select("doc_id", "text").join(_labelled(labels, [2, 3, 4]), "doc_id", "left").select("text", "toxic")
-               .mapInArrow(_count, "gram long, ordinary long, toxic long, other long")
-               .groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "other")])).toArrow()
-    counts = np.zeros((3, GRAMS))
-    counts[:, counted.column("gram").to_numpy()] = [counted.column(c).to_numpy() for c in ("ordinary", "toxic", "other")]
-    if counts[0].any() and counts[1].any():
-        ratio = np.log(_conditional(counts[1], counts.sum(axis=0)) / _conditional(counts[0], counts.sum(axis=0))).astype(np.float32)
-    else:
-        ratio = np.zeros(GRAMS, np.float32)
+    ratios = _fit(documents.select("doc_id", "text").join(_labelled(labels, [2, 3, 4]), "doc_id", "left").select("text", "toxic")
+                  .mapInArrow(_count, _GRAMS))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weigh = Measure(ratios)
         for batch in batches:
-            x = _features(ratio, as_bytes(batch.column("text")))
+            x = weigh(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(x[:, 0]), pa.array(x[:, 1])], ["toxic", "a", "b"])
 
     held = (documents.select("doc_id", "text").join(_labelled(labels, [1]), "doc_id").select("text", "toxic")
@@ -166,8 +254,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     source = documents.select(*[F.col(f"`{c}`") for c in rest])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weigh = Measure(ratios)
         for batch in batches:
-            x = _features(ratio, as_bytes(batch.column("text")))
+            x = weigh(batch.column("text"))
             p = 1 / (1 + np.exp(-np.clip(x @ weights[:2] + weights[2], -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p), pa.array((p >= 0.5).astype(np.int32))], [*rest, "score", "predicted"])
 
