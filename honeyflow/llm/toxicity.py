@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from honeyflow.llm.prefix_trie import scatter
 from honeyflow.llm.text import remainder
+from honeyflow.session import materialize
 from honeyflow.sources.tables import read_table
 
 ORDER = 8  # letters in the longest n-gram
@@ -34,7 +35,7 @@ SHARED = 2  # n-grams up to this length are counted over all text, longer ones p
 DISCOUNT = 0.8  # of each count in the shared model
 CLASS_DISCOUNT = 1.2  # of each count of a class, so that what was seen once leaves all to shorter contexts
 TOXIC_WORDS = 0.003  # expected share of toxic words in a toxic document
-MAX_LABELLED = 60_000  # labelled documents that the models are fitted on
+MAX_LABELLED = 4_000  # labelled documents of each class that the models are fitted on
 HELD = 300_000  # distinct words that a task holds at a time
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -155,7 +156,8 @@ class Ratios:
 def _fit(counted: DataFrame) -> Ratios | None:
     """The models from the corpus' n-gram counts. Only n-grams of labelled documents, a bounded number, reach the driver."""
     counted = counted.groupBy("size", "gram").agg(*[F.first(c).alias(c) for c in ("context", "suffix", "first")],
-                                                  *[F.sum(c).alias(c) for c in ("ordinary", "toxic", "every")]).checkpoint()
+                                                  *[F.sum(c).alias(c) for c in ("ordinary", "toxic", "every")])
+    counted = materialize(counted, "letter-counts", "zstd")
     completed = counted.where(F.col("size") <= SHARED + 1).groupBy((F.col("size") - 1).alias("size"), F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("before"))
     n = F.when(F.col("first"), F.col("every")).otherwise(F.coalesce("before", F.lit(0)))
     short = counted.where(F.col("size") <= SHARED).join(completed, ["size", "gram"], "left").withColumn("n", n)
@@ -181,10 +183,11 @@ def _fit(counted: DataFrame) -> Ratios | None:
 
 
 def _labelled(labels: DataFrame, folds: list[int]) -> DataFrame:
-    """A bounded sample of labelled documents of these fifths, by a fixed hash order."""
+    """A bounded sample of the labelled documents of these fifths, of each class the first by a fixed hash order."""
     one = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = one.where(remainder(F.col("doc_id"), 5).isin(folds)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    return F.broadcast(chosen)
+    own = one.where(remainder(F.col("doc_id"), 5).isin(folds))
+    first = [own.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED) for kind in (0, 1)]
+    return F.broadcast(first[0].unionByName(first[1]))
 
 
 class Measure:
@@ -229,8 +232,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``toxic`` (0, 1 or null). Labels of documents whose id's CRC-32 is divisible
     by 5 are never used, so they stay good for measuring. Of the rest, one
     quarter sets the score's scale and the others are counted, in all at most
-    ``MAX_LABELLED`` documents for each purpose; lower orders are counted over
-    every document. Ids, languages and sources are not looked at.
+    ``MAX_LABELLED`` documents of each class for each purpose; lower orders are
+    counted over every document. Ids, languages and sources are not looked at.
 
     Null and empty texts get the score of a text without evidence. Without
     toxic or without ordinary labels every text gets that score. Existing
