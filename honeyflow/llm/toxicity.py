@@ -37,6 +37,7 @@ CLASS_DISCOUNT = 1.2  # of each count of a class, so that what was seen once lea
 TOXIC_WORDS = 0.003  # expected share of toxic words in a toxic document
 MAX_LABELLED = 4_000  # labelled documents of each class that the models are fitted on
 HELD = 300_000  # distinct words that a task holds at a time
+TOGETHER = 200  # documents whose new words are weighed together
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START, _END = "\x01", "\x02"
@@ -197,18 +198,22 @@ class Measure:
         self.ratios, self.known = ratios, {}
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([np.zeros((0, 2)), *[self._some(texts[at:at + TOGETHER]) for at in range(0, len(texts), TOGETHER)]])
+
+    def _some(self, texts: pa.Array) -> np.ndarray:
         out = np.zeros((len(texts), 2))
-        for i, text in enumerate(texts):
-            words = _LETTERS.findall((text.as_py() or "").lower())
-            if not words or self.ratios is None:
-                continue
-            if len(self.known) > HELD:
-                self.known.clear()
-            if new := list(set(words).difference(self.known)):
-                self.known.update(zip(new, self.ratios.words(new).tolist(), strict=True))
-            each = np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
-            mixture = np.log1p(TOXIC_WORDS * np.expm1(np.clip(each, -20, 20))).sum()
-            out[i] = 20 * each.sum() / (sum(map(len, words)) + 20), np.clip(mixture, -10, 10)
+        if self.ratios is None:
+            return out
+        split = [_LETTERS.findall((text.as_py() or "").lower()) for text in texts]
+        if len(self.known) > HELD:
+            self.known.clear()
+        if new := list(set().union(*split).difference(self.known)):
+            self.known.update(zip(new, self.ratios.words(new).tolist(), strict=True))
+        for i, words in enumerate(split):
+            if words:
+                each = np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
+                mixture = np.log1p(TOXIC_WORDS * np.expm1(np.clip(each, -20, 20))).sum()
+                out[i] = 20 * each.sum() / (sum(map(len, words)) + 20), np.clip(mixture, -10, 10)
         return out
 
 
