@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,23 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(F.forall(embedding, finite) & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+def _link_length(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Links and component of each distinct one of ``vectors``, which have one length."""
+    classes = materialize(vectors.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
+    sample = np.array([r.embedding for r in classes.select("embedding", "node").orderBy(F.xxhash64("node")).limit(SAMPLE).collect()])
+    projection = learn_rotation(sample)
+    masks = choose_tables(classes.count(), projection.shape[1], min_cosine)
+    coded = classes.mapInArrow(_encode(projection, masks), "label string, embedding array<double>, node long, copies long, code long, keys array<long>")
+    keyed = (coded.select("node", "label", "embedding", "copies", "code", F.posexplode("keys").alias("nr", "bits"))
+             .withColumn("key", F.xxhash64("nr", "label", "bits")).drop("bits"))
+    met = materialize(deal_groups(keyed, "key", "node", TILE).mapInArrow(_compare(masks, min_cosine), "node long, near long, links long"), "vector-links")
+    links = met.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = connected_components(met.select(F.col("node").alias("a"), F.col("near").alias("b")))
+    return (classes.join(links, "node", "left").join(groups.select(F.col("id").alias("node"), F.col("label").alias("first")), "node", "left")
+            .select(F.col("label").alias("_label"), F.col("embedding").alias("_embedding"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                    F.coalesce("first", "node").alias("component_id")))
+
+
 def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -117,31 +135,18 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     below it. ``n_links`` counts the others linked directly, copies included;
     ``component_id`` is the smallest ``vec_id`` reachable by links.
     ``kept`` marks one vector of each component. Vectors without a label or
-    direction (see ``usable``), and those whose length differs from the most
-    common one, link with nothing.
+    direction (see ``usable``) link with nothing, and neither do vectors of
+    different lengths. Each length has an index of its own.
 
-    The rotation is learned from at most ``SAMPLE`` vectors; all are indexed.
+    A rotation is learned from at most ``SAMPLE`` vectors; all are indexed.
     Copies are merged before, and large groups are compared in tiles.
     """
     good = embeddings.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("label").isNotNull() & usable(F.col("embedding")))
-    size = good.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "size").first()
-    if size is None:
+    sizes = [r.size for r in good.select(F.size("embedding").alias("size")).distinct().collect()]
+    if not sizes:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    classes = materialize(good.where(F.size("embedding") == size.size).groupBy("label", "embedding")
-                          .agg(F.min("vec_id").cast("long").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
-    sample = np.array([r.embedding for r in classes.select("embedding", "node").orderBy(F.xxhash64("node")).limit(SAMPLE).collect()])
-    projection = learn_rotation(sample)
-    masks = choose_tables(classes.count(), projection.shape[1], min_cosine)
-    coded = classes.mapInArrow(_encode(projection, masks), "label string, embedding array<double>, node long, copies long, code long, keys array<long>")
-    keyed = (coded.select("node", "label", "embedding", "copies", "code", F.posexplode("keys").alias("nr", "bits"))
-             .withColumn("key", F.xxhash64("nr", "label", "bits")).drop("bits"))
-    met = materialize(deal_groups(keyed, "key", "node", TILE).mapInArrow(_compare(masks, min_cosine), "node long, near long, links long"), "vector-links")
-    links = met.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = connected_components(met.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    known = (classes.join(links, "node", "left").join(groups.select(F.col("id").alias("node"), F.col("label").alias("first")), "node", "left")
-             .select(F.col("label").alias("_label"), F.col("embedding").alias("_embedding"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("first", "node").alias("component_id")))
+    known = reduce(DataFrame.unionByName, [_link_length(good.where(F.size("embedding") == size), min_cosine) for size in sizes])
     same = (F.col("label").cast("string") == F.col("_label")) & (F.col("embedding").cast("array<double>") == F.col("_embedding"))
     component = F.coalesce("component_id", F.col("vec_id").cast("long"))
     return embeddings.join(known, same, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

@@ -24,6 +24,7 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 100_000
 SHARD_BLOCKS = 50
 SEED = 20_240_607
+ADDED = ("size", "source_size", "target", "draws")  # columns of the plan
 
 
 def targets(sizes: dict, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> dict:
@@ -136,8 +137,7 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: i
              int(quotas[i]), ends[:, i].tolist()) for i in range(len(rows))]
     plan = F.broadcast(spark.createDataFrame(plan, "_nr int, rounds long, cut_block long, cut_key long, cut_words long, quota long, ends array<long>"))
 
-    names = ["size", "source_size", "target", "draws"]
-    rest = [c for c in documents.columns if c not in names]
+    rest = [c for c in documents.columns if c not in ADDED]
     placed = (documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), key.alias("key"), size.alias("size"))
               .join(sources, F.col("row.source").eqNullSafe(F.col("source"))).join(plan, F.col("nr") == F.col("_nr"))
               .withColumn("block", _place(F.col("blocks"))))
@@ -175,7 +175,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed
     Returns the columns of ``documents``; a text that is cut to fit keeps its
     first words.
     """
-    planned = plan_mix(documents, weights, seed)
+    own = {c: f"_own_{c}" for c in ADDED if c in documents.columns}
+    planned = plan_mix(documents.withColumnsRenamed(own), weights, seed)
     used = planned.select("*", F.posexplode("draws").alias("_use", "_draw"))
     after = F.split("text", SPACE, F.col("_draw.words").cast("int") + 1 + F.col("text").rlike(f"^{SPACE}").cast("int"))
     start = F.expr("left(text, length(text) - length(_rest))")
@@ -184,7 +185,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed
     order = F.xxhash64(F.lit(seed), "_use", "doc_id", "text")
     shuffled = (used.withColumns({"_shard": F.col("_draw.shard"), "_order": order}).withColumn("text", text)
                 .repartition("_shard").sortWithinPartitions("_shard", "_order"))
-    return shuffled.select(*[F.col(f"`{c}`") for c in documents.columns])
+    return shuffled.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in documents.columns])
 
 
 def mix_plan(spark: SparkSession, root: str) -> DataFrame:

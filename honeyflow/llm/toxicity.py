@@ -36,7 +36,7 @@ DISCOUNT = 0.8  # of each count in the shared model
 CLASS_DISCOUNT = 1.2  # of each count of a class, so that what was seen once leaves all to shorter contexts
 TOXIC_WORDS = 0.003  # expected share of toxic words in a toxic document
 MAX_LABELLED = 4_000  # labelled documents of each class that the models are fitted on
-HELD = 300_000  # distinct words that a task holds at a time
+HELD = 80_000  # distinct words that a task holds at a time
 TOGETHER = 200  # documents whose new words are weighed together
 
 _LETTERS = re.compile(r"[^\W\d_]+")

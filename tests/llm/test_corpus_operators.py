@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from honeyflow.llm.embeddings import link_embeddings
 from honeyflow.llm.mixing import mix_sources, plan_mix, split_quotas, targets
@@ -150,3 +151,17 @@ def test_tool_calls_follow_what_they_use(spark):
     assert lost == {(3, 1), (3, 2), (3, 3), (3, 4)}
     at = {(r.conv_id, r.turn): (r.place, r.level) for r in got}
     assert all(at[chat, u] < at[chat, turn] for (chat, turn), own in uses.items() for u in own if (chat, turn) not in lost)
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [(i, [1.0, 2.0, 3.0]) for i in range(5)] + [(10, [2.0, 1.0]), (11, [4.0, 2.0]), (12, [1.0, -9.0]), (13, [5.0])]
+    rows = spark.createDataFrame([(i, "a", v) for i, v in vectors], "vec_id long, label string, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(rows).collect()}
+    assert got == {i: (4, 0) for i in range(5)} | {10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
+
+
+def test_mixing_keeps_columns_named_like_its_plan(docs):
+    rows = docs([(i, "some words here") for i in range(6)])
+    mixed = mix_sources(rows.withColumns({"size": F.lit(777), "draws": F.lit("own")}))
+    assert mixed.columns == [*rows.columns, "size", "draws"]
+    assert {(r.size, r.draws) for r in mixed.collect()} == {(777, "own")}
