@@ -19,8 +19,10 @@ from honeyflow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely ordinary than toxic."""
-    return keep_columns(score_toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0"), docs)
+    """Documents that are more likely ordinary than toxic. Columns that are named like a score stay as they are."""
+    own = {c: f"_own_{c}" for c in ("score", "predicted") if c in docs.columns}
+    scored = score_toxicity(docs.withColumnsRenamed(own), read_table(spark, sf_dir, "labels")).where("predicted = 0")
+    return keep_columns(scored.drop("score", "predicted").withColumnsRenamed({mine: c for c, mine in own.items()}), docs)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
