@@ -36,7 +36,7 @@ DISCOUNT = 0.8  # of each count in the shared model
 CLASS_DISCOUNT = 1.2  # of each count of a class, so that what was seen once leaves all to shorter contexts
 TOXIC_WORDS = 0.003  # expected share of toxic words in a toxic document
 MAX_LABELLED = 4_000  # labelled documents of each class that the models are fitted on
-HELD = 80_000  # distinct words that a task holds at a time
+HELD = 120_000  # distinct words that a task holds at a time
 TOGETHER = 200  # documents whose new words are weighed together
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -44,8 +44,8 @@ _START, _END = "\x01", "\x02"
 _GRAMS = "size int, gram long, context long, suffix long, first boolean, ordinary long, toxic long, every long"
 
 
-def grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of the ``k`` symbols up to each place of all ``words``, for ``k`` from 0 to ``ORDER``, and the places' numbers.
+def grams(words: list[str], longest: int = ORDER) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the ``k`` symbols up to each place of all ``words``, for ``k`` from 0 to ``longest``, and the places' numbers.
 
     A word begins with a start symbol, number 0, and ends with an end symbol. A
     hash holds only if the place's number is at least ``k - 1``. The hash of an
@@ -55,7 +55,7 @@ def grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     starts = np.flatnonzero(codes == 1)
     place = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
     out = [np.zeros(len(codes), np.uint64)]
-    for _ in range(ORDER):
+    for _ in range(longest):
         out.append(scatter(np.concatenate([out[-1][:1], out[-1][:-1]]) + codes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)))
     return out, place
 
@@ -69,20 +69,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.array([[own[w] for own in held] for w in words], np.int64).reshape(-1, 3)
         for own in held:
             own.clear()
+        labelled = np.flatnonzero(times[:, :2].any(axis=1))
+        yield from tables(words, times, range(1, SHARED + 2))
+        yield from tables([words[i] for i in labelled], times[labelled], range(SHARED + 2, ORDER + 1))
+
+    def tables(words: list[str], times: np.ndarray, sizes: range) -> Iterator[pa.RecordBatch]:
         if not words:
             return
-        hashes, place = grams(words)
+        hashes, place = grams(words, sizes[-1])
         of_word = np.cumsum(place == 0) - 1
-        for k in range(1, ORDER + 1):
-            at = np.flatnonzero((place >= max(k - 1, 1)) & ((k <= SHARED + 1) | (times[of_word, :2].sum(axis=1) > 0)))
+        for k in sizes:
+            at = np.flatnonzero(place >= max(k - 1, 1))
             distinct, one, where = np.unique(hashes[k][at], return_index=True, return_inverse=True)
-            sums = np.zeros((3, len(distinct)), np.int64)
-            for kind in range(3):
-                np.add.at(sums[kind], where, times[of_word[at], kind])
+            sums = [np.bincount(where, times[of_word[at], kind], len(distinct)).astype(np.int64) for kind in range(3)]
             one = at[one]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(one), k, np.int32)), *[pa.array(x.view(np.int64)) for x in (distinct, hashes[k - 1][one - 1], hashes[k - 1][one])],
-                 pa.array(place[one] == k - 1), pa.array(sums[0]), pa.array(sums[1]), pa.array(sums.sum(axis=0))],
+                 pa.array(place[one] == k - 1), pa.array(sums[0]), pa.array(sums[1]), pa.array(sum(sums))],
                 ["size", "gram", "context", "suffix", "first", "ordinary", "toxic", "every"])
 
     for batch in batches:
