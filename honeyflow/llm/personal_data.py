@@ -1,12 +1,13 @@
-"""Find personal data: by form, and by the words that usually stand before it.
+"""Find personal data: by form, and by the words that usually stand around it.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form. They also serve as seeds: the two words before a seed are a pattern,
-and whatever has a digit or an at sign and follows the same words is an
-instance of it. Patterns and instances score each other over a few rounds, as a
-pattern is as good as its instances and an instance as good as its best
-pattern. Instances that score high and that no form explains are reported as
-``other``, such as account numbers that follow "my account".
+their form. They also serve as seeds, as do long hexadecimal keys: the words
+around a seed are patterns, and whatever has a digit or an at sign and stands in
+the same pattern is an instance of it. A pattern is as good as its instances are
+on average, and an instance as good as its best pattern. Instances of good
+patterns become seeds themselves and teach new patterns, until a round finds
+nothing new. Those that no form explains are reported as ``other``, such as
+account numbers that follow "my account" or keys that follow "token =".
 """
 
 from __future__ import annotations
@@ -34,10 +35,9 @@ FORMS = {
 }
 MARKS = {"email": "@", "ip": r"[0-9]", "card": r"[0-9]", "phone": r"\+", "other": r"[0-9@]"}  # no match without one
 
-CONTEXT = r"(\S+\s+\S+)\s*$"  # the two words before
-IDENTIFIER = "0"  # stands for an earlier instance in a pattern; no other word there has a digit
-BLANK = " \t\n\x0b\f\r"
-ROUNDS = 3
+IDENTIFIER = "0"  # stands for another instance in a pattern; no other word there has a digit
+KEY = r"^[0-9A-Fa-f]{32,}$"  # a secret by its form, once a pattern confirms it
+AROUND = "\"'`.,;:!?"  # marks around an instance that are no part of it
 MIN_SEEDS = 3  # different seeds behind a pattern
 MIN_SCORE = 0.7
 
@@ -58,10 +58,11 @@ def _valid(kind: Column, match: Column) -> Column:
 
 
 def find_forms(documents: DataFrame) -> DataFrame:
-    """Matches of all forms: ``doc_key``, ``kind``, ``start``, ``end`` (code points), ``match`` and ``before``.
+    """Matches of all forms: ``doc_key``, ``kind``, ``start``, ``end`` (code points), ``match``, ``before`` and ``after``.
 
-    ``before`` holds the last characters between the match and the one before
-    it, without white space at their end.
+    For matches of the kind ``other``, ``before`` holds up to three words between
+    the match and the one before it, and ``after`` the word that follows, unless
+    that is a match too.
     """
     text = F.col("text")
     by_kind = []
@@ -70,13 +71,29 @@ def find_forms(documents: DataFrame) -> DataFrame:
         parts = F.arrays_zip(F.split(marked, FORMS[kind], -1).alias("gap"), F.regexp_extract_all(marked, F.lit(FORMS[kind]), F.lit(0)).alias("match"))
         by_kind.append(F.struct(F.lit(kind).alias("kind"), parts.alias("parts")))
     each = documents.select(document_key().alias("doc_key"), F.explode(F.array(*by_kind)).alias("k")).where("k.parts is not null").distinct()
+    words = F.when(F.col("kind") == "other", F.trim(F.regexp_replace("gap", r"\s+", " ")))
     found = (each.select("doc_key", "k.kind", F.posexplode("k.parts").alias("nr", "p"))
-             .select("doc_key", "kind", "nr", F.col("p")["gap"].alias("gap"), F.col("p")["match"].alias("match")).where("match is not null")
-             .select("doc_key", "kind", "nr", F.length("gap").cast("long").alias("skip"), F.right(F.rtrim("gap", F.lit(BLANK)), F.lit(80)).alias("before"), "match"))
-    so_far = Window.partitionBy("doc_key", "kind").orderBy("nr").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("skip") + F.length("match")).over(so_far)
-    return (found.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
-            .where(_valid(F.col("kind"), F.col("match"))).select("doc_key", "kind", "start", "end", "match", "before"))
+             .select("doc_key", "kind", "nr", F.col("p")["gap"].alias("gap"), F.col("p")["match"].alias("match"))
+             .where("match is not null or kind = 'other'").withColumn("words", words)
+             .select("doc_key", "kind", "nr", F.length("gap").cast("long").alias("skip"), F.substring_index("words", " ", -3).alias("before"),
+                     F.substring_index("words", " ", 1).alias("first"), "match"))
+    in_order = Window.partitionBy("doc_key", "kind").orderBy("nr")
+    end = F.sum(F.col("skip") + F.length("match")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (found.withColumns({"end": end, "after": F.lead("first").over(in_order)}).where("match is not null")
+            .withColumn("start", F.col("end") - F.length("match")).where(_valid(F.col("kind"), F.col("match")))
+            .select("doc_key", "kind", "start", "end", "match", "before", "after"))
+
+
+def _patterns(before: Column, after: Column) -> Column:
+    """The contexts of an instance: two or three words before it, or one on either side.
+
+    One word before is enough if it ends in a mark that announces a value.
+    """
+    words = F.filter(F.split(lower_ascii(before), " "), lambda w: w != "")
+    n, last = F.size(words), F.try_element_at(words, F.lit(-1))
+    several = [F.when(n >= k, F.concat(F.array_join(F.slice(words, -k, k), " "), F.lit(" _"))) for k in (2, 3)]
+    return F.array_compact(F.array(*several, F.when(last.rlike("[:=#]$"), F.concat(last, F.lit(" _"))),
+                                   F.when(after != "", F.concat(last, F.lit(" _ "), lower_ascii(after)))))
 
 
 def discover(found: DataFrame) -> DataFrame:
@@ -89,29 +106,37 @@ def discover(found: DataFrame) -> DataFrame:
     up = Window.partitionBy("doc_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy("doc_key").orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
     met = (F.max(F.when(named, F.col("end"))).over(up) > F.col("start")) | (F.min(F.when(named, F.col("start"))).over(down) < F.col("end"))
-    words = found.withColumn("seed", F.coalesce(met, F.lit(False))).where(~named)
+    words = found.withColumn("named", F.coalesce(met, F.lit(False))).where(~named)
     in_order = Window.partitionBy("doc_key").orderBy("start")
-    follows = (F.col("before") == "") & (F.lag("seed").over(in_order) == F.col("seed"))
+    follows = (F.col("before") == "") & (F.lag("named").over(in_order) == F.col("named"))
     parts = F.array_sort(F.collect_list(F.struct("start", "match")))
-    joined = (words.withColumn("first", F.when(follows, 0).otherwise(1)).withColumn("nr", F.sum("first").over(in_order)).groupBy("doc_key", "nr")
+    joined = (words.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("nr", F.sum("new").over(in_order)).groupBy("doc_key", "nr")
               .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_join(F.transform(parts, lambda p: p["match"]), " ").alias("match"),
-                   F.min_by("before", "start").alias("before"), F.first("seed").alias("seed")))
+                   F.min_by("before", "start").alias("before"), F.max_by("after", "start").alias("after"), F.first("named").alias("named")))
     last, second_last = (F.lag("before", n).over(in_order) for n in (1, 2))
     before = F.concat_ws(" ", F.when(second_last.isNotNull(), IDENTIFIER), last, F.when(last.isNotNull(), IDENTIFIER), "before")
-    marked = materialize(joined.withColumn("before", before)
-                         .select("doc_key", "start", "end", "match", lower_ascii(F.regexp_extract("before", CONTEXT, 1)).alias("pattern"), "seed"), "identifiers")
-
-    links = marked.where("pattern != ''").groupBy("pattern", "match").agg(F.max("seed").alias("seed"))
-    scores = links.groupBy("match").agg(F.max("seed").cast("double").alias("score"))
-    for _ in range(ROUNDS):
-        patterns = (links.join(scores, "match").groupBy("pattern").agg(F.avg("score").alias("worth"), F.count_if("seed").alias("seeds"))
-                    .where(F.col("seeds") >= MIN_SEEDS))
-        scores = (links.join(patterns, "pattern", "left").groupBy("match")
-                  .agg(F.greatest(F.max("seed").cast("double"), F.coalesce(F.max("worth"), F.lit(0.0))).alias("score"))).checkpoint()
-    good = (links.join(scores, "match").groupBy("pattern").agg(F.avg("score").alias("worth"), F.count_if("seed").alias("seeds"))
-            .where((F.col("seeds") >= MIN_SEEDS) & (F.col("worth") >= MIN_SCORE)).select("pattern"))
-    return (marked.where("not seed").join(good, "pattern", "left_semi")
-            .select("doc_key", F.lit("other").alias("kind"), "start", "end"))
+    after = F.when((F.col("after") == "") & F.lead("start").over(in_order).isNotNull(), IDENTIFIER).otherwise(F.col("after"))
+    open_marks, close_marks = (F.length("match") - F.length(trim("match", F.lit(AROUND))) for trim in (F.ltrim, F.rtrim))
+    marked = materialize(joined.withColumn("patterns", _patterns(before, after))
+                         .select("doc_key", (F.col("start") + open_marks).alias("start"), (F.col("end") - close_marks).alias("end"),
+                                 F.trim("match", F.lit(AROUND)).alias("match"), "patterns", "named"), "identifiers")
+
+    seed = F.col("named") | F.col("match").rlike(KEY)
+    links = materialize(marked.select("match", seed.alias("seed"), F.explode("patterns").alias("pattern"))
+                        .groupBy("pattern", "match").agg(F.max("seed").alias("seed")), "pattern-instances")
+    known = links.where("seed").select("match", F.lit(1.0).alias("score")).distinct()
+    while True:
+        good = (links.join(known, "match", "left").groupBy("pattern")
+                .agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("worth"), F.count("score").alias("seeds"))
+                .where((F.col("seeds") >= MIN_SEEDS) & (F.col("worth") >= MIN_SCORE)))
+        good = materialize(good, "patterns")
+        new = links.join(good, "pattern").join(known, "match", "left_anti").groupBy("match").agg(F.max("worth").alias("score"))
+        new = materialize(new, "instances")
+        if new.isEmpty():
+            break
+        known = materialize(known.unionByName(new), "known-instances")
+    return (marked.where("not named").select("doc_key", "start", "end", F.explode("patterns").alias("pattern"))
+            .join(good, "pattern", "left_semi").select("doc_key", F.lit("other").alias("kind"), "start", "end").distinct())
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

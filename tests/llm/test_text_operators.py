@@ -183,3 +183,28 @@ def test_personal_data_after_other_numbers(docs):
     spans = {r.doc_key: [tuple(s) for s in r.spans] for r in find_personal_data(docs(rows)).collect()}
     keys = {r.doc_id: r.k for r in docs(rows).select("doc_id", document_key().alias("k")).collect()}
     assert spans[keys[8]] == [(19, 5, 24, "other")] and spans[keys[9]] == [(19, 5, 31, "other")]
+
+
+def test_discovered_identifiers_teach_new_patterns(docs):
+    # Made-up identifiers: tickets follow "write to" like known addresses, and then show what "ticket ref" announces.
+    rows = [(i, f"please write to user{i}@mail.example today") for i in range(60)]
+    rows += [(100 + i, f"please write to T-{i} today, " + "far from here " * 20 + f"on ticket ref T-{i}") for i in range(9)]
+    rows += [(200, 'on ticket ref "Z-99".'), (201, "see version 2 here"), (202, None), (203, "")]
+    spans = {r.doc_key: [tuple(s) for s in r.spans] for r in find_personal_data(docs(rows)).collect()}
+    keys = {r.doc_id: r.k for r in docs(rows).select("doc_id", document_key().alias("k")).collect()}
+    assert spans[keys[200]] == [(15, 5, 19, "other")]
+    assert len(spans[keys[100]]) == 2
+    assert not {keys[i] for i in (201, 202, 203)} & set(spans)
+
+
+def test_keys_after_the_same_words(docs):
+    # Made-up keys: long hexadecimal ones show what "token =" announces; one alone among other words stays.
+    rows = [(i, f'a token = "{i:040x}" b') for i in range(1, 9)] + [(20, "my token = hunter2 b"), (21, f"commit {77:040x}")]
+    spans = {r.doc_key: [tuple(s) for s in r.spans] for r in find_personal_data(docs(rows)).collect()}
+    keys = {r.doc_id: r.k for r in docs(rows).select("doc_id", document_key().alias("k")).collect()}
+    assert spans[keys[1]] == [(11, 5, 51, "other")] and spans[keys[20]] == [(11, 5, 18, "other")]
+    assert keys[21] not in spans
+
+
+def test_personal_data_in_no_documents(docs, spark):
+    assert find_personal_data(docs([(1, "x")]).limit(0)).count() == 0
