@@ -12,6 +12,7 @@ an honest random share of the mix. Each shard is shuffled on its own.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,41 +133,44 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: i
     quotas = np.array([full[r[0]] * r[4] + (cut[r[0]].block + 1 if r[0] in cut else 0) for r in rows], np.int64)
     shards = max(1, round(int(quotas.sum()) / SHARD_BLOCKS))
     dealt = split_quotas(quotas, shards, np.random.default_rng(seed))
-    ends = np.cumsum(dealt, axis=0)
-    plan = [(i, full[i], cut[i].block if i in cut else -1, last[i].key if i in last else None, last[i].words if i in last else 0,
-             int(quotas[i]), ends[:, i].tolist()) for i in range(len(rows))]
-    plan = F.broadcast(spark.createDataFrame(plan, "_nr int, rounds long, cut_block long, cut_key long, cut_words long, quota long, ends array<long>"))
+    shards_of = materialize(_block_shards(spark, dealt, [r[4] for r in rows]), "mix-blocks")
+    plan = [(i, full[i], cut[i].block if i in cut else -1, last[i].key if i in last else None, last[i].words if i in last else 0) for i in range(len(rows))]
+    plan = F.broadcast(spark.createDataFrame(plan, "_nr int, rounds long, cut_block long, cut_key long, cut_words long"))
 
     rest = [c for c in documents.columns if c not in ADDED]
     placed = (documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), key.alias("key"), size.alias("size"))
               .join(sources, F.col("row.source").eqNullSafe(F.col("source"))).join(plan, F.col("nr") == F.col("_nr"))
-              .withColumn("block", _place(F.col("blocks"))))
+              .withColumn("block", _place(F.col("blocks"))).join(shards_of, ["nr", "block"], "left"))
     early = (F.col("block") < F.col("cut_block")) | ((F.col("block") == F.col("cut_block")) & (F.col("key") < F.col("cut_key")))
     at_cut = (F.col("block") == F.col("cut_block")) & (F.col("key") == F.col("cut_key"))
     extra = F.when(early, F.col("size")).when(at_cut, F.col("cut_words")).otherwise(F.lit(0))
     uses = F.filter(F.concat(F.array_repeat("size", F.col("rounds").cast("int")), F.array(extra)), lambda w: w > 0)
-    draws = F.transform(uses, lambda w, i: F.struct(_shard(i).alias("shard"), w.alias("words")))
+    draws = F.transform(uses, lambda w, i: F.struct(F.get("shards", i).alias("shard"), w.alias("words")))
     return placed.select("row.*", "size", "source_size", "target", draws.alias("draws"))
 
 
-def _shard(nth_round: Column) -> Column:
-    """The shard of a block in a round: blocks take places in a permuted order, shards own ranges of places.
+def _block_shards(spark: SparkSession, dealt: np.ndarray, blocks: list[int]) -> DataFrame:
+    """The shard of each use of a block: ``nr`` of its source, ``block`` and ``shards``, one for each round.
 
-    The order is a full-cycle step through the source's places, with a step
-    that shares no factor with their number.
+    The blocks of a source's rounds take places in a permuted order, and shards
+    own ranges of places, as long as ``dealt`` says. The order is a full-cycle
+    step through the places, undone here to find what stands at each.
     """
-    place = nth_round * F.col("blocks") + F.col("block")
-    spot = F.pmod(place * _coprime(F.col("quota")) + F.pmod(F.xxhash64("nr"), F.col("quota")), F.col("quota"))
-    return F.size(F.filter("ends", lambda e: e <= spot))
-
-
-def _coprime(n: Column) -> Column:
-    """A prime that does not divide ``n`` and so visits every place before it returns."""
-    primes = (1_000_003, 998_244_353, 1_000_033, 999_983)
-    out = F.lit(primes[-1])
-    for p in reversed(primes[:-1]):
-        out = F.when(n % p != 0, F.lit(p)).otherwise(out)
-    return out
+    shard, nr = np.nonzero(dealt)
+    first = (np.cumsum(dealt, axis=0) - dealt)[shard, nr]
+    ranges = spark.createDataFrame(pa.table({"nr": nr.astype(np.int32), "shard": shard.astype(np.int32), "first": first, "n": dealt[shard, nr]}))
+    quotas = dealt.sum(axis=0).tolist()
+    steps = [(i, pow(_coprime(q), -1, q), q, blocks[i]) for i, q in enumerate(quotas) if q]
+    steps = F.broadcast(spark.createDataFrame(steps, "nr int, back long, quota long, blocks long"))
+    place = F.pmod(F.pmod(F.col("spot") - F.pmod(F.xxhash64("nr"), F.col("quota")), F.col("quota")) * F.col("back"), F.col("quota"))
+    uses = (ranges.join(steps, "nr").withColumn("spot", F.explode(F.sequence("first", F.expr("first + n - 1")))).withColumn("place", place)
+            .select("nr", F.expr("place % blocks").alias("block"), F.struct(F.expr("place div blocks").alias("round"), "shard").alias("use")))
+    return uses.groupBy("nr", "block").agg(F.transform(F.array_sort(F.collect_list("use")), lambda u: u["shard"]).alias("shards"))
+
+
+def _coprime(n: int) -> int:
+    """A prime that does not divide ``n``, so that steps of it visit every place before they return."""
+    return next(p for p in (1_000_003, 998_244_353, 1_000_033, 999_983) if n % p)
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:

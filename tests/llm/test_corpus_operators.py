@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from honeyflow.llm.embeddings import link_embeddings
-from honeyflow.llm.mixing import mix_sources, plan_mix, split_quotas, targets
+from honeyflow.llm.mixing import _block_shards, mix_sources, plan_mix, split_quotas, targets
 from honeyflow.llm.token_shards import END_OF_TEXT, LENGTH, RECORD, permute, read_ranks, tokenizer, write_token_shards
 from honeyflow.llm.tool_chats import format_tool_chats
 from honeyflow.llm.toxicity import score_toxicity
@@ -165,3 +165,14 @@ def test_mixing_keeps_columns_named_like_its_plan(docs):
     mixed = mix_sources(rows.withColumns({"size": F.lit(777), "draws": F.lit("own")}))
     assert mixed.columns == [*rows.columns, "size", "draws"]
     assert {(r.size, r.draws) for r in mixed.collect()} == {(777, "own")}
+
+
+def test_blocks_are_dealt_as_the_tree_says(spark):
+    dealt = split_quotas(np.array([2500, 0, 1, 40]), 60, np.random.default_rng(3))
+    blocks = [1000, 3, 1, 40]  # the first source is read two and a half times
+    rows = _block_shards(spark, dealt, blocks).collect()
+    got = np.zeros_like(dealt)
+    for r in rows:
+        np.add.at(got, (r.shards, r.nr), 1)
+    assert (got == dealt).all()
+    assert {(r.nr, r.block): len(r.shards) for r in rows} == {(0, b): 3 - (b >= 500) for b in range(1000)} | {(2, 0): 1} | {(3, b): 1 for b in range(40)}
