@@ -70,3 +70,48 @@ def compare_rules(labeled: DataFrame, decoy_cidrs: tuple[str, ...], min_score: i
     new = (F.when(old.isin(*ATTACK_LABELS), F.when(decoy, F.lit(VERIFIED)).otherwise(F.lit(ASSOCIATED)))
            .when(F.col("threat_intel_score") >= min_score, F.lit(UNVERIFIED)).otherwise(old))
     return labeled.groupBy("flow_file", old.alias("old_label"), new.alias("new_label")).agg(F.count(F.lit(1)).alias("flows"))
+
+
+def attack_sessions(hits: DataFrame, flows: DataFrame, gap_min: int = 30) -> DataFrame:
+    """Each source's hits in sessions without a pause of more than ``gap_min`` minutes, with its ``flows`` meanwhile.
+
+    Hits are first counted in slots as long as the longest pause. All hits of a
+    slot belong to one session, and a session leaves no slot out, so sessions
+    are chains of a source's few slots, and each flow meets at most one slot.
+    """
+    gap = gap_min * 60_000_000
+
+    def slot(ts: str):
+        return F.floor(F.unix_micros(ts) / F.lit(gap)).alias("slot")
+
+    slots = hits.groupBy("src_ip", slot("hit_ts")).agg(
+        F.min("hit_ts").alias("first"), F.max("hit_ts").alias("last"), F.count(F.lit(1)).alias("hits"),
+        F.collect_set("dst_port").alias("ports"), F.collect_set("attack_type").alias("types"))
+    in_order = Window.partitionBy("src_ip").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    chained = slots.withColumn("new", F.when(pause <= gap, 0).otherwise(1)).withColumn("nr", F.sum("new").over(in_order))
+    session = Window.partitionBy("src_ip", "nr")
+    chained = chained.withColumns({"session_start": F.min("first").over(session), "session_end": F.max("last").over(session)})
+    key = ["src_ip", "session_start"]
+    sessions = chained.groupBy(*key, "session_end").agg(
+        F.sum("hits").alias("hits"), F.size(F.array_distinct(F.flatten(F.collect_list("ports")))).cast("long").alias("ports"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("attack_types"))
+    meanwhile = (flows.select("src_ip", "dst_ip", "flow_start", slot("flow_start")).join(chained.select(*key, "session_end", "slot"), ["src_ip", "slot"])
+                 .where(F.col("flow_start").between(F.col("session_start"), F.col("session_end")))
+                 .groupBy(*key).agg(F.count(F.lit(1)).alias("flows"), F.countDistinct("dst_ip").alias("hosts")))
+    return (sessions.join(meanwhile, key, "left").fillna(0, ["flows", "hosts"])
+            .select("src_ip", "session_start", "session_end", "hits", "ports", "attack_types", "flows", "hosts"))
+
+
+def attacked_hosts(labeled: DataFrame, internal_cidrs: tuple[str, ...]) -> DataFrame:
+    """Per internal host with attack flows: how many, from whom, and on which ports that benign traffic uses too."""
+    inside = labeled.where(in_any_prefix(F.col("dst_ip"), internal_cidrs))
+    attacks = inside.where(F.col("label").isin(*ATTACK_LABELS)).groupBy("dst_ip").agg(
+        F.count(F.lit(1)).alias("attack_flows"), F.count_if(F.col("label") == VERIFIED).alias("verified_flows"),
+        F.countDistinct("src_ip").alias("attackers"), F.countDistinct("flow_file").alias("windows"), F.countDistinct("dst_port").alias("ports"),
+        F.min("flow_start").alias("first_seen"), F.max("flow_start").alias("last_seen"))
+    used = (inside.groupBy("dst_ip", "dst_port").agg(F.bool_or(F.col("label").isin(*ATTACK_LABELS)).alias("attacked"),
+                                                     F.bool_or(F.col("label").isin(*BENIGN_LABELS)).alias("benign"))
+            .where("attacked and benign").groupBy("dst_ip").agg(F.count("dst_port").alias("used_ports")))
+    return (attacks.join(used, "dst_ip", "left").fillna(0, ["used_ports"])
+            .select("dst_ip", "attack_flows", "verified_flows", "attackers", "windows", "ports", "used_ports", "first_seen", "last_seen"))

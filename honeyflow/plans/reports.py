@@ -96,3 +96,15 @@ def labeling_rule_comparison(spark: SparkSession, root: str, rules: Rules = DEFA
     if min_score > rules.min_score:
         raise ValueError(f"min_score can be at most {rules.min_score}, the score of the present rules")
     return investigate.compare_rules(stored_or_new(spark, root, rules, stored)[0], rules.decoy_cidrs, min_score)
+
+
+def attack_sessions(spark: SparkSession, root: str, gap_min: int = 30) -> DataFrame:
+    """Each attacker's honeypot hits in sessions, with what it did to the rest of the network meanwhile."""
+    ev = Evidence(spark, root)
+    return investigate.attack_sessions(ev.hits, ev.flows, gap_min)
+
+
+def attacked_hosts(spark: SparkSession, root: str, internal_cidrs: tuple[str, ...] = ("10.0.0.0/8",), rules: Rules = DEFAULT_RULES,
+                   stored: str | None = None) -> DataFrame:
+    """Internal hosts under attack, by how many attackers, and on which ports that are in use."""
+    return investigate.attacked_hosts(stored_or_new(spark, root, rules, stored)[0], internal_cidrs)

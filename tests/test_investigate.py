@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from honeyflow.operators.investigate import attacker_reach, benign_contamination, compare_rules
+from honeyflow.operators.investigate import attack_sessions, attacked_hosts, attacker_reach, benign_contamination, compare_rules
 
 T0 = datetime(2025, 6, 2, 5, 0, 0)
 DECOY = ("192.0.2.0/30",)
@@ -44,3 +44,23 @@ def test_changed_rules(spark):
     assert _rows(compare_rules(labeled, DECOY, 26)) == {
         ("w", "Attack_Verified", "Attack_Associated", 1), ("w", "Attack_Associated", "Attack_Verified", 1), ("w", "Unverified", "Unverified", 1),
         ("w", "Benign_Verified", "Unverified", 1), ("w", "Benign_Assumed", "Benign_Assumed", 2)}
+
+
+def test_sessions_end_after_a_pause(spark):
+    times = [0, 0, 1799, 3599, 5399.000001, 5400, 9000]  # pauses of exactly half an hour, and of a microsecond more
+    hits = spark.createDataFrame([("a", _at(t), None if t == 1799 else 20 + k, "scan" if k % 2 else "brute") for k, t in enumerate(times)] + [("b", _at(7), 22, None)],
+                                 "src_ip string, hit_ts timestamp, dst_port int, attack_type string")
+    flows = spark.createDataFrame([("a", d, _at(t)) for d, t in (("x", 0), ("x", 0), ("y", 3599), ("z", 3600), ("z", 5399.5), ("x", 9001))] + [("c", "x", _at(7))],
+                                  "src_ip string, dst_ip string, flow_start timestamp")
+    got = {(r.src_ip, r.session_start): tuple(r)[2:] for r in attack_sessions(hits, flows).collect()}
+    assert got == {("a", _at(0)): (_at(3599), 4, 3, ["brute", "scan"], 3, 2), ("a", _at(5399.000001)): (_at(5400), 2, 2, ["brute", "scan"], 1, 1),
+                   ("a", _at(9000)): (_at(9000), 1, 1, ["brute"], 0, 0), ("b", _at(7)): (_at(7), 1, 1, [], 0, 0)}
+
+
+def test_hosts_under_attack(spark):
+    rows = [("10.0.0.1", "a", 22, "w1", "Attack_Verified", 1), ("10.0.0.1", "a", 22, "w1", "Attack_Verified", 1), ("10.0.0.1", "b", 80, "w2", "Attack_Associated", 5),
+            ("10.0.0.1", "c", 80, "w3", "Benign_Assumed", 9), ("10.0.0.1", "c", 443, "w3", "Benign_Verified", 9), ("10.0.0.2", "c", 80, "w1", "Benign_Assumed", 2),
+            ("10.0.0.3", "a", 22, "w1", "Attack_Associated", 3), ("8.8.8.8", "a", 22, "w1", "Attack_Verified", 3), ("2001:db8::1", "a", 22, "w1", "Attack_Verified", 3)]
+    labeled = spark.createDataFrame([(*r[:5], _at(r[5])) for r in rows], "dst_ip string, src_ip string, dst_port int, flow_file string, label string, flow_start timestamp")
+    assert _rows(attacked_hosts(labeled, ("10.0.0.0/8",))) == {
+        ("10.0.0.1", 3, 2, 2, 2, 2, 1, _at(1), _at(5)), ("10.0.0.3", 1, 0, 1, 1, 1, 0, _at(3), _at(3))}
