@@ -56,3 +56,13 @@ def test_boosted_trees_learn_a_rule(spark):
         scored = models.score(model, rows, ["target"]).withColumn("model", F.lit("m"))
         assert evaluate.ranking_metrics(scored.withColumnRenamed("probability", "score")).first().auc_roc > 0.95
         assert scored.where("prediction != cast(probability >= 0.5 as int)").count() == 0
+
+
+def test_training_rows_take_few_partitions(spark, small):
+    train, _ = training.split_corpus(spark, small)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert training.in_fixed_order(train).rdd.getNumPartitions() == training.LEAST_PARTS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
