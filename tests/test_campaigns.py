@@ -2,7 +2,7 @@
 
 import random
 
-from honeyflow.functions.graph import connected_components
+from honeyflow.functions.graph import _contract, connected_components
 from honeyflow.operators.campaigns import campaign_clusters, similar_pairs
 
 
@@ -72,3 +72,9 @@ def test_components_ignore_self_links_repeats_and_nulls(spark):
     got = {(r.id, r.label) for r in connected_components(links).collect()}
     assert got == {(2, 2), (3, 2), (8, 2), (9, 2)}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_no_round_broadcasts_the_graph(spark, capsys):
+    links = spark.createDataFrame([(2, 1), (3, 2), (9, 8)], "a long, b long")
+    _contract(links).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
