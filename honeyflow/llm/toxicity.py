@@ -183,6 +183,7 @@ def _fit(counted: DataFrame) -> Ratios | None:
         p = np.maximum(t["n"] - DISCOUNT, 0) / total + DISCOUNT * t["kinds"] / total * np.where(at >= 0, p[at], 1e-9)
         grams_below = t["gram"]
     own = {k: {name: values[long["size"] == k] for name, values in long.items()} for k in range(SHARED + 1, ORDER + 1)}
+    del long  # as large as its parts
     return Ratios({"gram": grams_below, "p": p}, own)
 
 
@@ -247,11 +248,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     toxic or without ordinary labels every text gets that score. Existing
     columns named ``score`` or ``predicted`` are replaced; other columns pass.
     """
-    ratios = _fit(documents.select("doc_id", "text").join(_labelled(labels, [2, 3, 4]), "doc_id", "left").select("text", "toxic")
-                  .mapInArrow(_count, _GRAMS))
+    # Broadcast once for both passes: captured by each function, the models would be held in the driver several times.
+    ratios = documents.sparkSession.sparkContext.broadcast(_fit(documents.select("doc_id", "text").join(_labelled(labels, [2, 3, 4]), "doc_id", "left").select("text", "toxic")
+                  .mapInArrow(_count, _GRAMS)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weigh = Measure(ratios)
+        weigh = Measure(ratios.value)
         for batch in batches:
             x = weigh(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(x[:, 0]), pa.array(x[:, 1])], ["toxic", "a", "b"])
@@ -265,7 +267,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     source = documents.select(*[F.col(f"`{c}`") for c in rest])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weigh = Measure(ratios)
+        weigh = Measure(ratios.value)
         for batch in batches:
             x = weigh(batch.column("text"))
             p = 1 / (1 + np.exp(-np.clip(x @ weights[:2] + weights[2], -30, 30)))
