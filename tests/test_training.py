@@ -66,3 +66,13 @@ def test_training_rows_take_few_partitions(spark, small):
         assert training.in_fixed_order(train).rdd.getNumPartitions() == training.LEAST_PARTS
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_confusion_counts_hold_no_forest(spark, small, capsys):
+    counts = training.tier_tactic_confusion(spark, small, TREES)
+    shares = {}
+    for r in counts.collect():
+        shares[r.task, r.actual] = shares.get((r.task, r.actual), 0) + r.share
+    assert {task for task, _ in shares} == {"tier", "tactic"} and all(s == pytest.approx(1) for s in shares.values())
+    counts.explain()
+    assert "UDF" not in capsys.readouterr().out
