@@ -40,10 +40,26 @@ HELD = 120_000  # distinct words that a task holds at a time
 TOGETHER = 200  # documents whose new words are weighed together
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+_ASCII = {i: chr(i).lower() if chr(i).isalpha() else " " for i in range(128)}
 _START, _END = "\x01", "\x02"
 _GRAMS = "size int, gram long, context long, suffix long, first boolean, ordinary long, toxic long, every long"
 
 
+def lower_words(text: str | None) -> list[str]:
+    """The runs of letters in ``text``, lower-cased."""
+    text = text or ""
+    return text.translate(_ASCII).split() if text.isascii() else _LETTERS.findall(text.lower())  # the same for ASCII, and faster
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``keys``, a place of each, and which of them each key is: ``np.unique`` without its sort."""
+    coded = pa.array(keys.view(np.int64)).dictionary_encode()
+    distinct, where = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    one = np.empty(len(distinct), np.int64)
+    one[where] = np.arange(len(where))
+    return distinct, one, where
+
+
 def grams(words: list[str], longest: int = ORDER) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashes of the ``k`` symbols up to each place of all ``words``, for ``k`` from 0 to ``longest``, and the places' numbers.
 
@@ -65,13 +81,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = (Counter(), Counter(), Counter())
 
     def flush() -> Iterator[pa.RecordBatch]:
-        words = list(held[0].keys() | held[1].keys() | held[2].keys())
-        times = np.array([[own[w] for own in held] for w in words], np.int64).reshape(-1, 3)
+        words, labelled = [w for own in held for w in own], len(held[0]) + len(held[1])  # a word may come once for each kind
+        times = np.zeros((len(words), 3), np.int64)
+        times[np.arange(len(words)), np.repeat(range(3), list(map(len, held)))] = [n for own in held for n in own.values()]
         for own in held:
             own.clear()
-        labelled = np.flatnonzero(times[:, :2].any(axis=1))
         yield from tables(words, times, range(1, SHARED + 2))
-        yield from tables([words[i] for i in labelled], times[labelled], range(SHARED + 2, ORDER + 1))
+        yield from tables(words[:labelled], times[:labelled], range(SHARED + 2, ORDER + 1))
 
     def tables(words: list[str], times: np.ndarray, sizes: range) -> Iterator[pa.RecordBatch]:
         if not words:
@@ -80,7 +96,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_word = np.cumsum(place == 0) - 1
         for k in sizes:
             at = np.flatnonzero(place >= max(k - 1, 1))
-            distinct, one, where = np.unique(hashes[k][at], return_index=True, return_inverse=True)
+            distinct, one, where = _distinct(hashes[k][at])
             sums = [np.bincount(where, times[of_word[at], kind], len(distinct)).astype(np.int64) for kind in range(3)]
             one = at[one]
             yield pa.RecordBatch.from_arrays(
@@ -90,7 +106,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for kind, text in zip(batch.column("toxic").to_pylist(), batch.column("text"), strict=True):
-            held[2 if kind is None else kind].update(_LETTERS.findall((text.as_py() or "").lower()))
+            held[2 if kind is None else kind].update(lower_words(text.as_py()))
             if len(held[0]) + len(held[1]) + len(held[2]) > HELD:
                 yield from flush()
     yield from flush()
@@ -208,7 +224,7 @@ class Measure:
         out = np.zeros((len(texts), 2))
         if self.ratios is None:
             return out
-        split = [_LETTERS.findall((text.as_py() or "").lower()) for text in texts]
+        split = [lower_words(text.as_py()) for text in texts]
         if len(self.known) > HELD:
             self.known.clear()
         if new := list(set().union(*split).difference(self.known)):

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 from honeyflow.llm import toxicity as T
 
@@ -59,3 +60,14 @@ def test_letter_models_equal_their_definition(spark):
     seen = {letter for text, _ in texts for letter in text}
     for word, got in zip(new, ratios.words(new), strict=True):
         assert np.isclose(got, plain(word), atol=1e-6) or not set(word) <= seen, word
+
+
+def test_words_of_ascii_text_are_split_like_all_others():
+    for text in ("".join(map(chr, range(128))), "One_two3Three\x1cfour", "", None):
+        assert T.lower_words(text) == T.lower_words(f"{text or ''} é")[:-1]
+
+
+def test_words_of_several_classes_are_counted_together():
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1, None, None], pa.int32()), pa.array(["ab", "ab ab", "ab", "cd"])], ["toxic", "text"])
+    found = [row for table in T._count(iter([batch])) for row in table.to_pylist()]
+    assert sorted((r["ordinary"], r["toxic"], r["every"]) for r in found if r["size"] == 3) == [(0, 0, 1)] * 2 + [(1, 2, 4)] * 2
