@@ -165,13 +165,14 @@ def address_graph(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def corpus_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check the corpus against the labeling rules; return the violations per file and rule.
 
-    One pass stores every row below ``out``, those that break a rule with its
-    name in ``part=quarantine`` and the others in ``part=clean``.
+    Every row is stored below ``out``, those that break a rule with its name in
+    ``part=quarantine`` and the others in ``part=clean``. Each part is written
+    by itself, as a task that writes both must first sort its rows by part.
     """
     out = out or run_dir(spark, "audit")
     rows = audit.broken_rules(_corpus(spark, root))
-    part = F.when(F.size("broken") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(out)
+    for part, own in (("quarantine", F.size("broken") > 0), ("clean", F.size("broken") == 0)):
+        rows.where(own).write.parquet(f"{out}/part={part}")
     return audit.count_violations(spark.read.parquet(out))
 
 

@@ -95,3 +95,8 @@ def test_sequences_join_up(spark, small, rows, tmp_path):
 
 def test_no_rows_give_no_sequences(spark):
     assert sequence_chunks(spark.createDataFrame([], "k string, flow_start timestamp, dst_port int, class int"), ["k"]).count() == 0
+
+
+def test_audit_writes_each_part_by_itself(spark, small, tmp_path):
+    corpus.corpus_audit(spark, small, str(tmp_path / "audit"))
+    assert all((tmp_path / "audit" / f"part={part}" / "_SUCCESS").exists() for part in ("clean", "quarantine"))
