@@ -242,7 +242,7 @@ def relabel_windows(spark: SparkSession, ev: Evidence, out: str, reprocess: bool
     flows = ev.flows.join(targets, "flow_file", "left_semi")
     t = ev.tables
     labeled = labeling.label_flows(flows, ev.matched, t.threat_intel, t.safe_destinations, t.port_taxonomy, ev.rules)
-    return store_labeling(spark, labeled, out, targets)
+    return store_labeling(spark, labeled, out, targets, ev.rules)
 
 
 def window_relabel(spark: SparkSession, root: str, reprocess: bool = False, out: str | None = None) -> DataFrame:
