@@ -76,3 +76,33 @@ def test_confusion_counts_hold_no_forest(spark, small, capsys):
     assert {task for task, _ in shares} == {"tier", "tactic"} and all(s == pytest.approx(1) for s in shares.values())
     counts.explain()
     assert "UDF" not in capsys.readouterr().out
+
+
+def _flows_with_a_rule(spark, rows):
+    return spark.range(rows).repartition(3, "id").sortWithinPartitions("id").select(
+        F.concat(F.lit("w"), F.col("id") % 7).alias("flow_file"), (F.col("id") % 3 == 0).cast("int").alias("target"),
+        *[(F.col("id") * (i + 7) % 101 + F.when(F.col("id") % 3 == 0, 40).otherwise(0)).cast("double").alias(c) for i, c in enumerate(models.NUMERIC_FEATURES)],
+        *[F.lit("x").alias(c) for c in models.CATEGORICAL_FEATURES]).checkpoint()
+
+
+def test_a_forest_grown_in_parts_is_one_model(spark, tmp_path, monkeypatch):
+    rows, fits = _flows_with_a_rule(spark, 500), []
+    fit = models.RandomForestClassifier.fit
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda self, *a: fits.append(self.getNumTrees()) or fit(self, *a))
+    trees = 2 * models.TREES_AT_ONCE + 1
+    model, _ = models.train_binary(rows, models.random_forest(trees, 4))
+    forest = model.stages[-1]
+    assert sorted(fits) == [1, models.TREES_AT_ONCE, models.TREES_AT_ONCE]
+    assert forest.getNumTrees == len(forest.trees) == trees
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) > models.TREES_AT_ONCE
+    assert sum(forest.featureImportances.toArray()) == pytest.approx(1)
+    scored = models.score(model, rows, ["flow_file", "target"])
+    for other in (models.save_and_reload(model, str(tmp_path / "model")), models.train_binary(rows, models.random_forest(trees, 4))[0]):
+        assert models.score(other, rows, ["flow_file", "target"]).exceptAll(scored).count() == 0
+    assert scored.where("prediction = target").count() > 400
+
+
+def test_few_rows_are_scored_on_all_cores(spark):
+    rows = _flows_with_a_rule(spark, 300).coalesce(1)
+    model, _ = models.train_binary(rows, models.random_forest(TREES, 3))
+    assert models.score(model, rows, ["target"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
