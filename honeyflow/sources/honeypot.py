@@ -17,6 +17,11 @@ HIT_PATTERN = (
     r"([0-9]{1,3}(?:\.[0-9]{1,3}){3}):([0-9]+)->([0-9]{1,3}(?:\.[0-9]{1,3}){3}):([0-9]+),\s*len ([0-9]+)"
 )
 
+# The whole line around a hit, and its groups one per line. The flags come last, as only they may hold line breaks.
+HIT_LINE = f"(?s:^.*?){HIT_PATTERN}(?s:.*)$"
+GROUP_ORDER = (1, 2, 4, 5, 6, 7, 8, 3)
+HIT_GROUPS = "\n".join(f"${i}" for i in GROUP_ORDER)
+
 # The syslog stamp at the start of a line: month name, space-padded day, time.
 STAMP_PATTERN = r"^([A-Za-z]{3})\s+([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{2}):([0-9]{2})"
 
@@ -40,14 +45,16 @@ def parse_honeypot_log(lines: DataFrame, taxonomy: DataFrame, year: int = 2025,
 
     Non-matching lines (other system messages, ICMP without ports, IPv6) are
     dropped without error. The line is kept unchanged as ``raw_log``; captured
-    text keeps its case. A narrow projection plus a filter: no shuffle.
+    text keeps its case. A narrow projection plus a filter: no shuffle. The
+    long pattern runs once to find a hit and once for all its groups.
     """
     line = F.col(value_col)
+    groups = F.split(F.regexp_replace(line, HIT_LINE, HIT_GROUPS), "\n", 8)
 
     def group(i):
-        return F.regexp_extract(line, HIT_PATTERN, i)
+        return F.col("_groups")[GROUP_ORDER.index(i)]
 
-    hits = lines.where(line.rlike(HIT_PATTERN)).select(
+    hits = lines.where(line.rlike(HIT_PATTERN)).withColumn("_groups", groups).select(
         syslog_time(line, year).alias("hit_ts"),
         group(4).alias("src_ip"),
         group(6).alias("dst_ip"),

@@ -38,6 +38,18 @@ def test_honeypot_lines(spark, small):
     assert udp.protocol == "UDP" and udp.tcp_flags is None and udp.dst_port == 161
 
 
+def test_a_hit_line_is_taken_apart_once(spark, small, capsys):
+    # A made-up line whose flags hold a line break, and which names two hits: the first one counts.
+    line = DROP.replace("(SYN)", "(SYN,\nACK)") + "\n" + DROP.replace("203.0.113.7", "203.0.113.8")
+    lines = spark.createDataFrame([(line,)], "value string").checkpoint()
+    hits = parse_honeypot_log(lines, read_table(spark, small, "port_taxonomy"))
+    hit = hits.first()
+    assert (hit.interface_in, hit.protocol, hit.tcp_flags, hit.src_ip, hit.dst_port, hit.packet_len) == ("ether1", "TCP", "SYN,\nACK", "203.0.113.7", 23, 60)
+    assert hit.raw_log == line
+    hits.explain()
+    assert capsys.readouterr().out.count("HONEYPOT:") == 2
+
+
 def test_honeypot_table_counts_every_matching_line(spark, small):
     taxonomy = read_table(spark, small, "port_taxonomy")
     lines = read_table(spark, small, "honeypot_log")
